@@ -9,6 +9,7 @@ writes, so lineage cuts and materialised tables live side by side.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Falls back to the folder set through ``SparkContext.setCheckpointDir``.
-    Raises when neither is set, since writing to a machine-local folder would
-    lose data once an executor goes away.
+    A session running in local mode with neither set gets a new temporary
+    folder as its checkpoint folder. On a cluster the setting is required,
+    since a machine-local folder would lose data once an executor goes away.
     """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="meterline-run-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "

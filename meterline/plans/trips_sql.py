@@ -186,3 +186,48 @@ SELECT service_type, tripid, trip_distance FROM trip_fact WHERE trip_distance <=
 
 SAME_LOCATION_ROWS_SQL = f"""WITH {_FACT_CTES}
 SELECT service_type, tripid, pickup_locationid FROM trip_fact WHERE pickup_locationid = dropoff_locationid"""
+
+
+def _staged_checks(staged: str, dropoff_severity: str) -> str:
+    return f"""WITH staged AS ({staged}),
+counts AS (
+    SELECT 'tripid_not_null' AS check_name, 'warn' AS severity,
+           (SELECT count(*) FROM staged WHERE tripid IS NULL) AS failures
+    UNION ALL SELECT 'tripid_unique', 'warn',
+           (SELECT count(*) FROM (SELECT tripid FROM staged WHERE tripid IS NOT NULL
+                                  GROUP BY tripid HAVING count(*) > 1))
+    UNION ALL SELECT 'pickup_locationid_in_zones', 'warn',
+           (SELECT count(*) FROM staged s WHERE s.pickup_locationid IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.LocationID = s.pickup_locationid))
+    UNION ALL SELECT 'dropoff_locationid_in_zones', '{dropoff_severity}',
+           (SELECT count(*) FROM staged s WHERE s.dropoff_locationid IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.LocationID = s.dropoff_locationid))
+    UNION ALL SELECT 'payment_type_accepted', 'warn',
+           (SELECT count(DISTINCT payment_type) FROM staged
+            WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6)))
+SELECT check_name, CAST(failures AS BIGINT) AS failures, severity,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM counts"""
+
+
+GREEN_TRIP_CHECKS_SQL = _staged_checks(STAGED_GREEN_TRIPS_SQL, "error")
+YELLOW_TRIP_CHECKS_SQL = _staged_checks(STAGED_YELLOW_TRIPS_SQL, "warn")
+
+REVENUE_MART_CHECKS_SQL = f"""WITH revenue AS ({MONTHLY_ZONE_REVENUE_SQL}),
+counts AS (SELECT count(*) FILTER (WHERE revenue_monthly_total_amount IS NULL) AS failures FROM revenue)
+SELECT 'revenue_monthly_total_amount_not_null' AS check_name, CAST(failures AS BIGINT) AS failures,
+       'error' AS severity, CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status
+FROM counts"""
+
+TRIP_CHECK_REPORT_SQL = f"""SELECT 'stage_green_trips' AS model, * FROM ({GREEN_TRIP_CHECKS_SQL})
+UNION ALL SELECT 'stage_yellow_trips', * FROM ({YELLOW_TRIP_CHECKS_SQL})
+UNION ALL SELECT 'monthly_zone_revenue', * FROM ({REVENUE_MART_CHECKS_SQL})"""
+
+TRIP_SOURCE_FRESHNESS_SQL = """WITH newest AS (
+    SELECT 'green_tripdata' AS source, timezone('UTC', max(lpep_pickup_datetime)) AS newest FROM green_tripdata
+    UNION ALL SELECT 'yellow_tripdata', timezone('UTC', max(tpep_pickup_datetime)) FROM yellow_tripdata
+    UNION ALL SELECT 'fhv_tripdata', timezone('UTC', max(pickup_datetime)) FROM fhv_tripdata)
+SELECT source, newest, date_diff('second', newest, TIMESTAMP '2021-01-01 00:00:00') AS age_seconds,
+       CASE WHEN newest IS NULL OR date_diff('second', newest, TIMESTAMP '2021-01-01 00:00:00') > 21600
+            THEN 'error' ELSE 'pass' END AS status
+FROM newest"""
