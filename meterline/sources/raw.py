@@ -27,6 +27,33 @@ TOPIC_RECORD_SCHEMA = T.StructType(
 )
 
 
+# Declared schema of raw green trips, in file order.
+GREEN_TRIP_SCHEMA = T.StructType(
+    [
+        T.StructField("VendorID", T.IntegerType()),
+        T.StructField("lpep_pickup_datetime", T.TimestampType()),
+        T.StructField("lpep_dropoff_datetime", T.TimestampType()),
+        T.StructField("store_and_fwd_flag", T.StringType()),
+        T.StructField("RatecodeID", T.IntegerType()),
+        T.StructField("PULocationID", T.IntegerType()),
+        T.StructField("DOLocationID", T.IntegerType()),
+        T.StructField("passenger_count", T.IntegerType()),
+        T.StructField("trip_distance", T.DoubleType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("extra", T.DoubleType()),
+        T.StructField("mta_tax", T.DoubleType()),
+        T.StructField("tip_amount", T.DoubleType()),
+        T.StructField("tolls_amount", T.DoubleType()),
+        T.StructField("ehail_fee", T.DoubleType()),
+        T.StructField("improvement_surcharge", T.DoubleType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("payment_type", T.IntegerType()),
+        T.StructField("trip_type", T.IntegerType()),
+        T.StructField("congestion_surcharge", T.DoubleType()),
+    ]
+)
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of raw table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
