@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from meterline.functions.columns import duration_hours
 from meterline.operators.relational import bounded_broadcast
 
-# Relative standard deviation asked of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketches: 4096
+# registers, so a 5% error bound is about three standard errors.
+DISTINCT_RSD = 0.02
 
 
 def day_range(day: str):
@@ -111,17 +112,21 @@ def rarest_zone(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     return pickup_zone_frequency(raw, lookup).limit(1)
 
 
-def batch_questions(raw: DataFrame, lookup: DataFrame, day: str) -> DataFrame:
-    """Trips on one day, the longest trip in hours and the rarest pickup zone, as one row."""
-    counts = trips_on_day(raw, day)
-    longest = longest_trip_hours(raw)
-    rarest = rarest_zone(raw, lookup).select(
-        F.col("zone").alias("rarest_zone"), F.col("trips").alias("rarest_zone_trips")
-    )
-    # Each side is a single-row aggregate, so these joins pair one row with one row.
-    return (
-        counts.select(F.lit(1).alias("_row"), F.col("trips").alias("trips_on_day"))
-        .join(longest.select(F.lit(1).alias("_row"), "max_hours"), "_row")
-        .join(rarest.withColumn("_row", F.lit(1)), "_row", "left")
-        .drop("_row")
+def batch_questions(raw: DataFrame, lookup: DataFrame, day: str,
+                    pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> DataFrame:
+    """Trips on one day, the longest trip in hours and the rarest pickup zone, as one row.
+
+    The first two answers share one pass over the trips; the rarest zone is
+    a scalar subquery over the zone frequencies.
+    """
+    start, end = day_range(day)
+    rarest = rarest_zone(raw, lookup)
+    return raw.agg(
+        F.count_if((F.col(pickup) >= start) & (F.col(pickup) < end)).alias("trips_on_day"),
+        F.max(duration_hours(F.col(pickup), F.col(dropoff))).alias("max_hours"),
+    ).select(
+        "trips_on_day",
+        "max_hours",
+        rarest.select("zone").scalar().alias("rarest_zone"),
+        rarest.select("trips").scalar().alias("rarest_zone_trips"),
     )
