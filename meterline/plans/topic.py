@@ -14,7 +14,9 @@ SESSION_COLUMNS = (*PAIR, "lpep_pickup_datetime", "lpep_dropoff_datetime", "num_
 def trip_sessions(decoded: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Sessions per location pair, split by gaps over ``gap`` in dropoff time.
 
-    NULL location ids form their own pair; redelivered copies count.
+    NULL location ids form their own pair; redelivered copies count. A busy
+    pair is sessionised hour by hour in parallel and stitched at the hours'
+    edges, so no task holds a whole pair.
     """
     return session_aggregate(decoded, PAIR, "lpep_dropoff_datetime", "lpep_pickup_datetime", gap)
 

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.operators.keyed_table import read_keyed, upsert
-from meterline.operators.sessions import SESSION_GAP
-from meterline.plans.topic import PAIR, trip_sessions
+from meterline.operators.sessions import SESSION_GAP, streaming_session_aggregate
+from meterline.plans.topic import PAIR
 from meterline.sources.topic import stream_topic
 from meterline.streaming.codec import decode_trip_messages, decoded_rows
 
@@ -57,7 +57,8 @@ class SessionStream:
 
 def closed_sessions(decoded: DataFrame, gap: str = SESSION_GAP, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Sessions of a decoded trip stream, watermarked on dropoff time."""
-    return trip_sessions(decoded.withWatermark("lpep_dropoff_datetime", delay), gap)
+    watermarked = decoded.withWatermark("lpep_dropoff_datetime", delay)
+    return streaming_session_aggregate(watermarked, PAIR, "lpep_dropoff_datetime", "lpep_pickup_datetime", gap)
 
 
 def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
