@@ -4,25 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.config import configure
+from meterline.config import configure, run_folder
 from meterline.jobs.trips import _fact, _green, _yellow
-from meterline.plans import marts, trip_checks
+from meterline.plans import marts, trip_checks, trips
 from meterline.sources.raw import read_table
+from meterline.sources.tables import materialize
 
 # Reference time of the freshness report: just past the trips' two-year span.
 FRESHNESS_AS_OF = "2021-01-01 00:00:00"
 
 
+def _staged_table(spark: SparkSession, folder: str, service: str) -> DataFrame:
+    """Staged trips of one service, written once so every check reads the same files.
+
+    The checks make two passes over a staged table (row checks and trip id
+    uniqueness); reading a written table twice is cheaper than deduplicating
+    the raw trips twice.
+    """
+    stage = _green if service == "green" else _yellow
+    return materialize(stage(spark, folder), f"{run_folder(spark, 'staged_trips')}/stg_{service}_tripdata")
+
+
 def green_trip_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Checks of staged green trips."""
     configure(spark)
-    return trip_checks.green_trip_checks(_green(spark, folder), read_table(spark, folder, "taxi_zones"))
+    green = _staged_table(spark, folder, "green")
+    return trip_checks.green_trip_checks(green, read_table(spark, folder, "taxi_zones"))
 
 
 def yellow_trip_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Checks of staged yellow trips."""
     configure(spark)
-    return trip_checks.yellow_trip_checks(_yellow(spark, folder), read_table(spark, folder, "taxi_zones"))
+    yellow = _staged_table(spark, folder, "yellow")
+    return trip_checks.yellow_trip_checks(yellow, read_table(spark, folder, "taxi_zones"))
 
 
 def revenue_mart_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,12 +46,16 @@ def revenue_mart_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_check_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every trip check in one report."""
+    """Every trip check in one report, over staged trips written once."""
     configure(spark)
+    green = _staged_table(spark, folder, "green")
+    yellow = _staged_table(spark, folder, "yellow")
+    zones = read_table(spark, folder, "taxi_zones")
+    fact = trips.trip_fact(green, yellow, trips.zone_dimension(zones))
     return trip_checks.trip_check_report(
-        green_trip_checks(spark, folder),
-        yellow_trip_checks(spark, folder),
-        revenue_mart_checks(spark, folder),
+        trip_checks.green_trip_checks(green, zones),
+        trip_checks.yellow_trip_checks(yellow, zones),
+        trip_checks.revenue_mart_checks(marts.monthly_zone_revenue(fact)),
     )
 
 
