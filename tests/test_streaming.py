@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from meterline.sources.raw import TOPIC_RECORD_SCHEMA
-from meterline.streaming import ingest, sessions
+from meterline.streaming import codec, ingest, sessions
 
 BASE = 1_570_000_000  # an instant in October 2019, in epoch seconds
 
@@ -60,6 +60,11 @@ def test_late_record_is_dropped_by_the_previous_batch_watermark(spark, scratch):
     assert (3, 1) not in table
     assert {(1, 1), (2, 1), (4, 1)} <= table
     assert sessions.late_watermarks(progress)[2].startswith("2019-10-02T07:23")
+    assert sessions.dropped_by_watermark(progress) == 1
+    third = codec.decoded_rows(codec.decode_trip_messages(
+        spark.read.parquet(job.topic_folder).where(F.col("msg_offset").between(2, 4))))
+    late = sessions.late_records(third, sessions.late_watermarks(progress)[2]).collect()
+    assert [r["PULocationID"] for r in late] == [3]
 
 
 def test_session_boundary_joins_at_exactly_the_gap(spark, scratch):
