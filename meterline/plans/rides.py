@@ -50,12 +50,19 @@ def snake_case(name: str) -> str:
     return re.sub(r"_+", "_", spaced).lower()
 
 
+# An empty page: a JSON array with nothing in it.
+EMPTY_PAGE = r"^\s*\[\s*\]\s*$"
+
+
 def pages_until_empty(pages: DataFrame) -> DataFrame:
-    """Pages numbered before the listing's first empty page (all pages when none is empty)."""
-    rides = F.from_json(F.col("body"), RIDE_SCHEMA)
-    with_rides = pages.withColumn("_rides", rides)
-    first_empty = with_rides.where(F.size("_rides") == 0).agg(F.min("page_no")).scalar()
-    return with_rides.where(first_empty.isNull() | (F.col("page_no") < first_empty))
+    """Pages numbered before the listing's first empty page (all pages when none is empty).
+
+    The first empty page is found with a text match, a scalar subquery that
+    never parses the pages' JSON.
+    """
+    first_empty = pages.where(F.col("body").rlike(EMPTY_PAGE)).agg(F.min("page_no")).scalar()
+    kept = pages.where(first_empty.isNull() | (F.col("page_no") < first_empty))
+    return kept.withColumn("_rides", F.from_json(F.col("body"), RIDE_SCHEMA))
 
 
 def parse_ride_time(text):

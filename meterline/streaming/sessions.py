@@ -69,7 +69,9 @@ def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
     as new records move the watermark; every run over the same batches then
     writes the same table, however often it is stopped and resumed.
     """
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(setting, "true")
+    spark.conf.set(setting, "false")
     records = stream_topic(spark, job.topic_folder, job.max_files_per_trigger)
     sessions = closed_sessions(decoded_rows(decode_trip_messages(records)), job.gap, job.delay)
 
@@ -82,7 +84,10 @@ def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
         .option("checkpointLocation", job.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, previous)
 
 
 def run_until_drained(spark: SparkSession, job: SessionStream) -> list[dict]:
