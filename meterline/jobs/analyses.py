@@ -40,6 +40,12 @@ def pickup_zone_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.pickup_zone_frequency(_yellow(spark, folder), read_table(spark, folder, "taxi_zones"))
 
 
+def pickup_zone_frequency_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips per pickup zone name, rarest first, through Spark SQL and a right join."""
+    configure(spark)
+    return analyses.pickup_zone_frequency_sql(_yellow(spark, folder), read_table(spark, folder, "taxi_zones"))
+
+
 def zero_fare_count(spark: SparkSession, folder: str) -> DataFrame:
     """Yellow trips with a zero fare."""
     configure(spark)

@@ -130,3 +130,24 @@ def batch_questions(raw: DataFrame, lookup: DataFrame, day: str,
         rarest.select("zone").scalar().alias("rarest_zone"),
         rarest.select("trips").scalar().alias("rarest_zone_trips"),
     )
+
+
+# The zone-frequency question in Spark SQL over session views: zones RIGHT JOIN
+# trips keeps every trip, and the lookup id may arrive as text, so it is
+# converted with try_cast (a bad id matches nothing instead of failing the query).
+PICKUP_ZONE_FREQUENCY_SPARK_SQL = """
+SELECT z.Zone AS zone, count(*) AS trips
+FROM {zones} z RIGHT JOIN {trips} t ON try_cast(z.LocationID AS INT) = t.PULocationID
+GROUP BY z.Zone
+ORDER BY trips ASC, zone ASC NULLS FIRST
+"""
+
+
+def pickup_zone_frequency_sql(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``pickup_zone_frequency`` through Spark SQL with a right join; the same rows."""
+    spark = raw.sparkSession
+    raw.createOrReplaceTempView("trips_for_zone_frequency")
+    lookup.createOrReplaceTempView("zones_for_zone_frequency")
+    return spark.sql(
+        PICKUP_ZONE_FREQUENCY_SPARK_SQL.format(trips="trips_for_zone_frequency", zones="zones_for_zone_frequency")
+    )

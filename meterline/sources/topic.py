@@ -48,3 +48,37 @@ def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
+
+
+def _broker_columns(df: DataFrame) -> DataFrame:
+    return df.select(
+        "topic",
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("publish_ts"),
+        "key",
+        "value",
+    )
+
+
+def stream_broker_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A broker topic as a stream from the earliest offset, with the topic folder's columns.
+
+    Needs Spark's Kafka connector on the classpath; the session jobs accept
+    the result in place of ``stream_topic``.
+    """
+    records = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    return _broker_columns(records)
+
+
+def publish_to_broker(records: DataFrame, servers: str, topic: str) -> None:
+    """Write topic records (``key``, ``value``) to a broker topic; the job fails if any send fails."""
+    records.select("key", "value").write.format("kafka").option(
+        "kafka.bootstrap.servers", servers
+    ).option("topic", topic).save()

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.operators.keyed_table import read_keyed, upsert
 from meterline.operators.sessions import SESSION_GAP, streaming_session_aggregate
 from meterline.plans.topic import PAIR
-from meterline.sources.topic import stream_topic
+from meterline.sources.topic import stream_broker_topic, stream_topic
 from meterline.streaming.codec import decode_trip_messages, decoded_rows
 
 # Event-time delay after which a record counts as late.
@@ -53,6 +53,8 @@ class SessionStream:
     max_files_per_trigger: int | None = None
     gap: str = SESSION_GAP
     delay: str = WATERMARK_DELAY
+    broker: tuple[str, str] | None = None
+    """(servers, topic) to read a broker topic instead of the topic folder."""
 
 
 def closed_sessions(decoded: DataFrame, gap: str = SESSION_GAP, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -72,7 +74,10 @@ def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
     setting = "spark.sql.streaming.noDataMicroBatches.enabled"
     previous = spark.conf.get(setting, "true")
     spark.conf.set(setting, "false")
-    records = stream_topic(spark, job.topic_folder, job.max_files_per_trigger)
+    if job.broker:
+        records = stream_broker_topic(spark, *job.broker)
+    else:
+        records = stream_topic(spark, job.topic_folder, job.max_files_per_trigger)
     sessions = closed_sessions(decoded_rows(decode_trip_messages(records)), job.gap, job.delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -21,6 +21,7 @@ CASES = [
     (analyses.trips_on_day, analyses_sql.TRIPS_ON_DAY_SQL),
     (analyses.longest_trip_hours, analyses_sql.LONGEST_TRIP_HOURS_SQL),
     (analyses.pickup_zone_frequency, analyses_sql.PICKUP_ZONE_FREQUENCY_SQL),
+    (analyses.pickup_zone_frequency_sql, analyses_sql.PICKUP_ZONE_FREQUENCY_SQL),
     (analyses.zero_fare_count, analyses_sql.ZERO_FARE_COUNT_SQL),
     (analyses.distinct_pickup_locations, analyses_sql.DISTINCT_PICKUP_LOCATIONS_SQL),
     (analyses.same_zone_trip_counts, analyses_sql.SAME_ZONE_TRIP_COUNTS_SQL),
@@ -42,3 +43,9 @@ def test_matches_reference_sql(spark, medium, duck_medium, job, reference):
 @pytest.mark.parametrize("job,reference", CASES, ids=IDS)
 def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, job, reference):
     assert_same_rows(job(spark, odd), duck_odd, reference)
+
+
+def test_zone_frequency_is_in_rank_order_both_ways(spark, medium):
+    for job in (analyses.pickup_zone_frequency, analyses.pickup_zone_frequency_sql):
+        rows = [(r["trips"], r["zone"] is not None, r["zone"] or "") for r in job(spark, medium).collect()]
+        assert rows == sorted(rows)
