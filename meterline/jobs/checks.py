@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.config import configure, run_folder
-from meterline.jobs.trips import _fact, _green, _yellow
+from meterline.jobs.trips import fact_table, green_staged, yellow_staged
 from meterline.plans import marts, trip_checks, trips
 from meterline.sources.raw import read_table
 from meterline.sources.tables import materialize
@@ -21,7 +21,7 @@ def _staged_table(spark: SparkSession, folder: str, service: str) -> DataFrame:
     uniqueness); reading a written table twice is cheaper than deduplicating
     the raw trips twice.
     """
-    stage = _green if service == "green" else _yellow
+    stage = green_staged if service == "green" else yellow_staged
     return materialize(stage(spark, folder), f"{run_folder(spark, 'staged_trips')}/stg_{service}_tripdata")
 
 
@@ -42,7 +42,7 @@ def yellow_trip_checks(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_mart_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The not-NULL total check of the monthly revenue mart."""
     configure(spark)
-    return trip_checks.revenue_mart_checks(marts.monthly_zone_revenue(_fact(spark, folder)))
+    return trip_checks.revenue_mart_checks(marts.monthly_zone_revenue(fact_table(spark, folder)))
 
 
 def trip_check_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,19 +62,19 @@ def trip_check_report(spark: SparkSession, folder: str) -> DataFrame:
 def negative_fare_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-fact rows with a negative fare."""
     configure(spark)
-    return trip_checks.negative_fare_rows(_fact(spark, folder))
+    return trip_checks.negative_fare_rows(fact_table(spark, folder))
 
 
 def nonpositive_distance_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-fact rows with zero or negative distance."""
     configure(spark)
-    return trip_checks.nonpositive_distance_rows(_fact(spark, folder))
+    return trip_checks.nonpositive_distance_rows(fact_table(spark, folder))
 
 
 def same_location_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-fact rows that start and end in one location."""
     configure(spark)
-    return trip_checks.same_location_rows(_fact(spark, folder))
+    return trip_checks.same_location_rows(fact_table(spark, folder))
 
 
 def trip_source_freshness(spark: SparkSession, folder: str) -> DataFrame:

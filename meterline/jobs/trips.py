@@ -16,37 +16,42 @@ from meterline.sources.raw import read_table
 from meterline.sources.tables import materialize
 
 
-def _green(spark: SparkSession, folder: str) -> DataFrame:
+def green_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan of the staged green trips of ``folder``, not written."""
     return trips.stage_green_trips(read_table(spark, folder, "green_tripdata"))
 
 
-def _yellow(spark: SparkSession, folder: str) -> DataFrame:
+def yellow_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan of the staged yellow trips of ``folder``, not written."""
     return trips.stage_yellow_trips(read_table(spark, folder, "yellow_tripdata"))
 
 
-def _zones(spark: SparkSession, folder: str) -> DataFrame:
+def zones_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan of the zone dimension of ``folder``, not written."""
     return trips.zone_dimension(read_table(spark, folder, "taxi_zones"))
 
 
-def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return trips.trip_fact(_green(spark, folder), _yellow(spark, folder), _zones(spark, folder))
+def fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan of the trip fact of ``folder``, not written."""
+    return trips.trip_fact(green_staged(spark, folder), yellow_staged(spark, folder), zones_dimension(spark, folder))
 
 
-def _fhv_fact(spark: SparkSession, folder: str) -> DataFrame:
+def fhv_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan of the for-hire trip fact of ``folder``, not written."""
     staged = trips.stage_fhv_trips(read_table(spark, folder, "fhv_tripdata"))
-    return trips.fhv_trip_fact(staged, _zones(spark, folder))
+    return trips.fhv_trip_fact(staged, zones_dimension(spark, folder))
 
 
 def stage_green_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Staged green trips."""
     configure(spark)
-    return _green(spark, folder)
+    return green_staged(spark, folder)
 
 
 def stage_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Staged yellow trips."""
     configure(spark)
-    return _yellow(spark, folder)
+    return yellow_staged(spark, folder)
 
 
 def stage_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,62 +63,62 @@ def stage_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
 def zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The zone dimension, written as a table."""
     configure(spark)
-    return materialize(_zones(spark, folder), f"{run_folder(spark, 'zone_dimension')}/dim_zones")
+    return materialize(zones_dimension(spark, folder), f"{run_folder(spark, 'zone_dimension')}/dim_zones")
 
 
 def trip_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact, written as a table."""
     configure(spark)
-    return materialize(_fact(spark, folder), f"{run_folder(spark, 'trip_fact')}/fact_trips")
+    return materialize(fact_table(spark, folder), f"{run_folder(spark, 'trip_fact')}/fact_trips")
 
 
 def fhv_trip_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The for-hire trip fact, written as a table."""
     configure(spark)
-    return materialize(_fhv_fact(spark, folder), f"{run_folder(spark, 'fhv_trip_fact')}/dim_fhv_trips")
+    return materialize(fhv_fact_table(spark, folder), f"{run_folder(spark, 'fhv_trip_fact')}/dim_fhv_trips")
 
 
 def valid_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-fact rows with positive fare and distance and an accepted label."""
     configure(spark)
-    return trips.valid_trips(_fact(spark, folder))
+    return trips.valid_trips(fact_table(spark, folder))
 
 
 def recent_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trip-fact rows picked up on or after 2020-11-20."""
     configure(spark)
-    return trips.recent_trips(_fact(spark, folder))
+    return trips.recent_trips(fact_table(spark, folder))
 
 
 def monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per pickup zone and service, written as a table."""
     configure(spark)
-    mart = marts.monthly_zone_revenue(_fact(spark, folder))
+    mart = marts.monthly_zone_revenue(fact_table(spark, folder))
     return materialize(mart, f"{run_folder(spark, 'monthly_zone_revenue')}/dm_monthly_zone_revenue")
 
 
 def quarterly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Growth of the 2020 quarters against four quarters earlier."""
     configure(spark)
-    return marts.quarterly_revenue_growth(_fact(spark, folder))
+    return marts.quarterly_revenue_growth(fact_table(spark, folder))
 
 
 def quarterly_revenue_growth_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Growth of the 2020 quarters against the same quarters of 2019."""
     configure(spark)
-    return marts.quarterly_revenue_growth_calendar(_fact(spark, folder))
+    return marts.quarterly_revenue_growth_calendar(fact_table(spark, folder))
 
 
 def monthly_fare_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact fare percentiles per service for April 2020."""
     configure(spark)
-    return marts.monthly_fare_percentiles(_green(spark, folder), _yellow(spark, folder))
+    return marts.monthly_fare_percentiles(green_staged(spark, folder), yellow_staged(spark, folder))
 
 
 def approx_monthly_fare_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate fare percentiles per service and month."""
     configure(spark)
-    return marts.approx_monthly_fare_percentiles(_green(spark, folder), _yellow(spark, folder))
+    return marts.approx_monthly_fare_percentiles(green_staged(spark, folder), yellow_staged(spark, folder))
 
 
 # Pickup zones of the bundled lookup that the travel-time ranking reports on.
@@ -123,10 +128,10 @@ RANKING_ZONES = ("Kestrel Junction", "Airfield Terminal", "Tern/Gull/Heron Islan
 def fhv_travel_time_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Second-slowest destination of three pickup zones, November 2019."""
     configure(spark)
-    return marts.fhv_travel_time_ranking(_fhv_fact(spark, folder), "2019-11", RANKING_ZONES)
+    return marts.fhv_travel_time_ranking(fhv_fact_table(spark, folder), "2019-11", RANKING_ZONES)
 
 
 def approx_fhv_travel_time_p90(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p90 for-hire travel time per month and location pair."""
     configure(spark)
-    return marts.approx_fhv_travel_time_p90(_fhv_fact(spark, folder))
+    return marts.approx_fhv_travel_time_p90(fhv_fact_table(spark, folder))

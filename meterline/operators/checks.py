@@ -49,7 +49,9 @@ def failing_accepted_values(df: DataFrame, column: str, values: Sequence) -> Dat
 
 def failing_relationships(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no parent row with that ``field_name``."""
-    keys = bounded_broadcast(parent.select(F.col(field_name).alias("_parent_key")).distinct())
+    keys = bounded_broadcast(
+        parent.select(F.col(field_name).alias("_parent_key")).distinct(), bounded_by=parent
+    )
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_key"), "left_anti"
     )

@@ -41,13 +41,18 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str = "service_type") ->
     return out
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out large; a large table is left to a shuffle join.
+    the table turns out large; a large table is left to a shuffle join. When
+    ``df`` is derived from a table with at least as many rows (a projection or
+    a ``distinct`` of it), pass that table as ``bounded_by`` to count it
+    instead, which stops the scan early rather than running the derivation.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    source = df if bounded_by is None else bounded_by
+    if source.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -11,14 +11,16 @@ FROM yellow_tripdata"""
 
 PICKUP_ZONE_FREQUENCY_SQL = """SELECT z.Zone AS zone, count(*) AS trips
 FROM yellow_tripdata y LEFT JOIN taxi_zones z ON y.PULocationID = z.LocationID
-GROUP BY z.Zone"""
+GROUP BY z.Zone
+ORDER BY trips ASC, zone ASC NULLS FIRST"""
 
 ZERO_FARE_COUNT_SQL = """SELECT count(*) AS zero_fares FROM yellow_tripdata WHERE fare_amount = 0"""
 
 DISTINCT_PICKUP_LOCATIONS_SQL = """SELECT count(DISTINCT PULocationID) AS pickup_locations FROM yellow_tripdata"""
 
 SAME_ZONE_TRIP_COUNTS_SQL = """SELECT PULocationID, count(*) AS trips FROM green_tripdata
-WHERE PULocationID = DOLocationID GROUP BY PULocationID"""
+WHERE PULocationID = DOLocationID GROUP BY PULocationID
+ORDER BY trips DESC, PULocationID ASC"""
 
 VENDORS_IN_DATE_RANGE_SQL = """SELECT DISTINCT VendorID FROM yellow_tripdata
 WHERE CAST(timezone('UTC', tpep_dropoff_datetime) AS DATE) BETWEEN DATE '2020-03-01' AND DATE '2020-03-15'"""

@@ -24,7 +24,7 @@ def staged_trip_checks(staged: DataFrame, zones: DataFrame, dropoff_severity: st
     The zone lookups run as one fused aggregate over a broadcast left join of
     the lookup ids; uniqueness of the trip id is one grouped pass.
     """
-    ids = bounded_broadcast(zones.select(F.col("LocationID").alias("_zone_id")).distinct())
+    ids = bounded_broadcast(zones.select(F.col("LocationID").alias("_zone_id")).distinct(), bounded_by=zones)
     pu = ids.select(F.col("_zone_id").alias("_pu_zone"))
     do = ids.select(F.col("_zone_id").alias("_do_zone"))
     flagged = (

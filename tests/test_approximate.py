@@ -47,8 +47,8 @@ def _rank_bounds_hold(groups, values, keys, fractions):
 
 def test_approx_fare_percentiles_have_bounded_rank_error(spark, medium):
     est = trips.approx_monthly_fare_percentiles(spark, medium)
-    green = trips._green(spark, medium)
-    yellow = trips._yellow(spark, medium)
+    green = trips.green_staged(spark, medium)
+    yellow = trips.yellow_staged(spark, medium)
     both = marts._staged_union(green, yellow).where(marts.fare_qualifies())
     values = both.select(
         "service_type",
@@ -63,7 +63,7 @@ def test_approx_fare_percentiles_have_bounded_rank_error(spark, medium):
 
 def test_approx_travel_time_p90_has_bounded_rank_error(spark, medium):
     est = trips.approx_fhv_travel_time_p90(spark, medium)
-    fact = trips._fhv_fact(spark, medium)
+    fact = trips.fhv_fact_table(spark, medium)
     values = fact.select(
         F.date_format("pickup_datetime", "yyyy-MM").alias("year_month"),
         "pulocationid",

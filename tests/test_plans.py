@@ -48,7 +48,7 @@ def test_zero_fare_reads_only_the_fare(spark, medium, plan_of):
 
 
 def test_zone_joins_broadcast_and_dedup_limits_before_the_shuffle(spark, medium, plan_of):
-    plan = plan_of(trips._fact(spark, medium))
+    plan = plan_of(trips.fact_table(spark, medium))
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
     assert re.search(r"WindowGroupLimit .*Partial", plan)
@@ -66,7 +66,7 @@ def test_no_python_udf_in_the_plan(spark, medium, plan_of, job):
 
 
 def test_revenue_aggregates_partially_before_the_shuffle(spark, medium, plan_of):
-    plan = plan_of(marts.monthly_zone_revenue(trips._fact(spark, medium)))
+    plan = plan_of(marts.monthly_zone_revenue(trips.fact_table(spark, medium)))
     assert "partial_sum" in plan and "partial_count" in plan
 
 
