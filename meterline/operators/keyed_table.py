@@ -34,14 +34,19 @@ def upsert(
     keys: Sequence[str],
     version: int,
     prefer: Sequence[Column] | None = None,
+    unique: bool = False,
 ) -> None:
     """Merge ``batch`` into the keyed table at ``path`` as version ``version``.
 
     Rows of the batch that share a key are first reduced to one, the first
     under ``prefer`` (or any one of equal rows when there is no preference).
+    A caller whose batch is already unique per key says so with ``unique``
+    and saves that shuffle.
     """
-    order = list(prefer) if prefer else [F.col(c).asc_nulls_last() for c in batch.columns if c not in keys]
-    rows = first_per_key(batch, keys, order).withColumn(VERSION, F.lit(version).cast("long"))
+    if not unique:
+        order = list(prefer) if prefer else [F.col(c).asc_nulls_last() for c in batch.columns if c not in keys]
+        batch = first_per_key(batch, keys, order)
+    rows = batch.withColumn(VERSION, F.lit(version).cast("long"))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -81,7 +81,8 @@ def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
     sessions = closed_sessions(decoded_rows(decode_trip_messages(records)), job.gap, job.delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, job.table_path, list(SESSION_KEY), batch_id)
+        # Sessions of one pair never share a last dropoff, so emitted rows are unique per key.
+        upsert(batch, job.table_path, list(SESSION_KEY), batch_id, unique=True)
 
     writer = (
         sessions.writeStream.outputMode("append")
