@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Summary size of the approximate percentile: rank error about 1 / accuracy.
-APPROX_ACCURACY = 10_000
+# Summary size of the approximate percentile: the rank error is at most
+# n / accuracy, a tenth of the 1% the marts promise, while the per-group state
+# stays small when there are millions of groups (months by location pairs).
+APPROX_ACCURACY = 1_000
 
 
 def _named(fractions: Sequence[float], names: Sequence[str] | None) -> list[str]:
