@@ -59,13 +59,13 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
 
 def quarterly_revenue(fact: DataFrame) -> DataFrame:
     """Exact revenue per service and ``year-quarter`` label, with year and quarter."""
+    pickup = F.col("pickup_datetime")
     return fact.groupBy(
         "service_type",
-        F.year("pickup_datetime").alias("year"),
-        F.quarter("pickup_datetime").alias("quarter"),
-    ).agg(F.sum("total_amount").cast(MONEY).alias("revenue")).withColumn(
-        "year_quarter", F.concat_ws("-", F.col("year").cast("string"), F.col("quarter").cast("string"))
-    )
+        F.year(pickup).alias("year"),
+        F.quarter(pickup).alias("quarter"),
+        year_quarter_label(pickup).alias("year_quarter"),
+    ).agg(F.sum("total_amount").cast(MONEY).alias("revenue"))
 
 
 def _rank_growth(df: DataFrame) -> DataFrame:
