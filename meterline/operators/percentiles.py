@@ -67,3 +67,23 @@ def approx_percentiles(
         *[c for c in out.columns if c not in keys and c != "_pcts"],
         *[F.col("_pcts")[i].alias(n) for i, n in enumerate(names)],
     )
+
+
+def percentile_over(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Sequence[float],
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every row with the exact percentiles of its whole key group, NULLs ignored.
+
+    The same result as a percentile window over the group, computed as a
+    grouped aggregate joined back on the keys, so no task ever holds a
+    group's rows at once.
+    """
+    names = _named(fractions, names)
+    per_group = exact_percentiles(df, keys, value, fractions, names)
+    return df.join(per_group, [df[k].eqNullSafe(per_group[k]) for k in keys], "left").select(
+        df["*"], *[per_group[n] for n in names]
+    )
