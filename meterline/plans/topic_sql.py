@@ -103,3 +103,8 @@ AVERAGE_RIDE_MINUTES_SQL = f"""WITH {_RIDES}
 SELECT avg(date_diff('minute', date_trunc('minute', trip_pickup_date_time),
                      date_trunc('minute', trip_dropoff_date_time))) AS avg_minutes
 FROM rides"""
+
+QUARANTINED_TRIP_MESSAGES_SQL = f"""WITH decoded AS ({DECODE_TRIP_MESSAGES_SQL})
+SELECT m.msg_partition, m.msg_offset, m.value
+FROM trip_messages m
+ANTI JOIN decoded d ON m.msg_partition = d.msg_partition AND m.msg_offset = d.msg_offset"""

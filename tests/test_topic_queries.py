@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     ("decode_trip_messages", sql.DECODE_TRIP_MESSAGES_SQL),
+    ("quarantined_trip_messages", sql.QUARANTINED_TRIP_MESSAGES_SQL),
     ("topic_record_display", sql.TOPIC_RECORD_DISPLAY_SQL),
     ("trip_sessions_batch", sql.TRIP_SESSIONS_BATCH_SQL),
     ("top_sessions", sql.TOP_SESSIONS_SQL),
