@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.sources.tables import release_name
 
-def write_repartitioned(df: DataFrame, path: str, n: int = 4) -> DataFrame:
-    """Overwrite ``path`` with exactly ``n`` Parquet files of near-equal row counts.
+
+def write_repartitioned(df: DataFrame, path: str, n: int = 4, mode: str = "errorifexists") -> DataFrame:
+    """Write ``path`` as exactly ``n`` Parquet files of near-equal row counts.
 
     Round-robin repartitioning deals rows out evenly, whatever the keys.
-    Returns a scan of the written copy, so later questions read the files.
+    ``mode="overwrite"`` replaces a folder the caller owns. Returns a scan of
+    the written copy, so later questions read the files.
     """
-    df.repartition(n).write.mode("overwrite").parquet(path)
+    df.repartition(n).write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -23,6 +26,7 @@ def write_partitioned_clustered(
     cluster_by: list[str],
     table: str | None = None,
     spread_by: list[str] | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Write ``df`` partitioned by ``day`` = UTC date of ``ts``, sorted by ``cluster_by`` within files.
 
@@ -39,12 +43,13 @@ def write_partitioned_clustered(
     writer = (
         dated.repartitionByRange("day", *cluster_by, *spread_by)
         .sortWithinPartitions("day", *cluster_by)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("day")
         .format("parquet")
         .option("path", path)
     )
     if table:
+        release_name(df.sparkSession, table)
         writer.saveAsTable(table)
         return df.sparkSession.table(table)
     writer.save()

@@ -1,9 +1,11 @@
 """Writing and registering tables: materialised copies, views and catalog tables.
 
-Tables are Parquet folders. ``write_table`` replaces the folder it is given;
-``materialize`` writes and hands back a fresh scan, which also cuts the
-lineage of everything upstream, so later stages re-read files instead of
-recomputing the plan after a lost executor.
+Tables are Parquet folders. Writers refuse a folder that already exists
+unless the caller passes ``mode="overwrite"`` for a folder it owns, so no
+writer removes files it was not asked to replace. ``materialize`` writes and
+hands back a fresh scan, which also cuts the lineage of everything upstream,
+so later stages re-read files instead of recomputing the plan after a lost
+executor.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a Parquet table folder at ``path``."""
     writer = df.write.mode(mode)
@@ -20,9 +22,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return a scan of the result."""
-    write_table(df, path, "overwrite", partition_by)
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` to ``path`` and return a scan of the result."""
+    write_table(df, path, mode, partition_by)
     return df.sparkSession.read.parquet(path)
 
 
@@ -32,18 +35,34 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def release_name(spark: SparkSession, name: str) -> None:
+    """Unregister an earlier table called ``name`` so the name can be reused.
+
+    Only a table kept at its own location is unregistered, and its files stay
+    where they are; a table whose files the catalog owns is left alone and
+    the call fails, since dropping it would delete its data.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"table {name} owns its files; drop or rename it deliberately")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Register (or replace) ``name`` over files in place, without copying them."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Register (or re-register) ``name`` over files in place, without copying them."""
+    release_name(spark, name)
     spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)
 
 
-def managed_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Create or replace table ``name`` as a copy of ``df``, stored at ``path``.
+def managed_table(df: DataFrame, name: str, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Create table ``name`` as a copy of ``df`` stored at ``path``, replacing an earlier ``name``.
 
-    The explicit location keeps a replaced table from colliding with files a
-    dropped table left behind.
+    The earlier table is unregistered, not deleted; the copy goes to its own
+    location, which must be new unless ``mode="overwrite"`` says the caller
+    owns it.
     """
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    release_name(df.sparkSession, name)
+    df.write.mode(mode).format("parquet").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
