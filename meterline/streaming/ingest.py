@@ -65,8 +65,9 @@ def start(spark: SparkSession, job: TopicIngest, available_now: bool = True,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            upsert(decoded_rows(batch), job.table_path, list(RECORD_KEY), batch_id)
-            upsert(quarantined_rows(batch), job.quarantine_path, list(RECORD_KEY), batch_id)
+            # A topic holds one record per partition and offset, so each batch is unique per key.
+            upsert(decoded_rows(batch), job.table_path, list(RECORD_KEY), batch_id, unique=True)
+            upsert(quarantined_rows(batch), job.quarantine_path, list(RECORD_KEY), batch_id, unique=True)
         finally:
             batch.unpersist()
 
