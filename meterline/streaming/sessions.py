@@ -55,6 +55,9 @@ class SessionStream:
     delay: str = WATERMARK_DELAY
     broker: tuple[str, str] | None = None
     """(servers, topic) to read a broker topic instead of the topic folder."""
+    state_partitions: int | None = None
+    """Partitions of the session state; fixed by the first checkpoint, the session's
+    shuffle partition count when not given."""
 
 
 def closed_sessions(decoded: DataFrame, gap: str = SESSION_GAP, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -69,11 +72,16 @@ def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
 
     Micro-batches without new records are not run, so sessions close only
     as new records move the watermark; every run over the same batches then
-    writes the same table, however often it is stopped and resumed.
+    writes the same table, however often it is stopped and resumed. The
+    query takes its settings when it starts, so the session's own settings
+    are restored right after.
     """
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(setting, "true")
-    spark.conf.set(setting, "false")
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if job.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(job.state_partitions)
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     if job.broker:
         records = stream_broker_topic(spark, *job.broker)
     else:
@@ -93,7 +101,11 @@ def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
     try:
         return writer.start()
     finally:
-        spark.conf.set(setting, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_until_drained(spark: SparkSession, job: SessionStream) -> list[dict]:
