@@ -27,6 +27,7 @@ def write_partitioned_clustered(
     table: str | None = None,
     spread_by: list[str] | None = None,
     mode: str = "errorifexists",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Write ``df`` partitioned by ``day`` = UTC date of ``ts``, sorted by ``cluster_by`` within files.
 
@@ -37,11 +38,19 @@ def write_partitioned_clustered(
     ``day`` prunes whole folders. With a ``table`` name the copy is also
     registered in the catalog, which records its partitions, so a filtered
     read lists only the matching day folders instead of every folder.
+
+    ``partitions`` is the number of writing tasks; by default the larger of
+    the cluster's parallelism and its shuffle partition setting, so that the
+    many day folders are written in parallel rather than by a few tasks that
+    adaptive execution would otherwise merge small inputs into.
     """
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread_by = spread_by or [ts]
     dated = df.withColumn("day", F.to_date(F.col(ts)))
     writer = (
-        dated.repartitionByRange("day", *cluster_by, *spread_by)
+        dated.repartitionByRange(partitions, "day", *cluster_by, *spread_by)
         .sortWithinPartitions("day", *cluster_by)
         .write.mode(mode)
         .partitionBy("day")
