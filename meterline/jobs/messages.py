@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.config import configure, run_folder
 from meterline.plans import rides, topic
+from meterline.sources.paged_api import read_pages
 from meterline.sources.raw import read_table
-from meterline.sources.tables import write_table
 from meterline.sources.topic import publish
 from meterline.streaming import codec
 
@@ -77,11 +77,16 @@ def _rides(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_api_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten the ride pages and append the rides to a rides table; return the table."""
+    """Flatten the stored ride pages and append the rides to a rides table; return the table."""
     configure(spark)
-    path = f"{run_folder(spark, 'ride_api_ingest')}/rides"
-    write_table(_rides(spark, folder), path, mode="append")
-    return spark.read.parquet(path)
+    pages = read_table(spark, folder, "ride_pages")
+    return rides.ingest_rides(pages, f"{run_folder(spark, 'ride_api_ingest')}/rides")
+
+
+def ride_api_ingest_live(spark: SparkSession, url_template: str, table_path: str) -> DataFrame:
+    """Fetch the ride API's pages (``url_template`` with ``{page}``) and append their rides to ``table_path``."""
+    configure(spark)
+    return rides.ingest_rides(read_pages(spark, url_template), table_path)
 
 
 def average_ride_minutes(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,3 +95,13 @@ def average_ride_minutes(rides: DataFrame) -> DataFrame:
     """Mean minute boundaries crossed per ride, over rides with both times."""
     minutes = minute_boundaries(F.col("trip_pickup_date_time"), F.col("trip_dropoff_date_time"))
     return rides.agg(F.avg(minutes).alias("avg_minutes"))
+
+
+def ingest_rides(pages: DataFrame, table_path: str) -> DataFrame:
+    """Flatten pages into rides, append them to the rides table at ``table_path``; return the table.
+
+    ``pages`` is either the stored pages table or the live API read through
+    ``meterline.sources.paged_api.read_pages``; both have ``page_no`` and ``body``.
+    """
+    drop_all_null_columns(flatten_rides(pages)).write.mode("append").parquet(table_path)
+    return pages.sparkSession.read.parquet(table_path)

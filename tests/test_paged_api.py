@@ -56,3 +56,13 @@ def test_pages_flatten_into_rides(spark, scratch):
 def test_empty_listing_reads_nothing(spark, scratch):
     url = write_pages(scratch, {1: "[]"})
     assert rides.flatten_rides(read_pages(spark, url)).count() == 0
+
+
+def test_live_ingest_appends_rides(spark, scratch):
+    from meterline.jobs.messages import ride_api_ingest_live
+
+    pages = {n: json.dumps([ride(n)]) for n in range(1, 6)} | {6: "[]"}
+    url = write_pages(scratch, pages)
+    table = os.path.join(scratch, f"rides-{uuid.uuid4().hex[:8]}")
+    ride_api_ingest_live(spark, url, table)
+    assert ride_api_ingest_live(spark, url, table).count() == 10
