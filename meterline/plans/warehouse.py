@@ -52,18 +52,18 @@ class Build:
         blocked = [i for i in inputs if i in self.failed]
         if blocked and self.stop_on_error:
             self.failed.add(name)
-            self._record(name, "model", "skipped", None, None, None)
+            self.record(name, "model", "skipped", None, None, None)
             return None
         path = f"{self.folder}/{name}"
         table = materialize(build(*[self.tables[i] for i in inputs]), path)
         self.tables[name] = table
-        self._record(name, "model", "written", table.count(), None, path)
+        self.record(name, "model", "written", table.count(), None, path)
         return table
 
     def check(self, name: str, report: Callable[..., DataFrame], target: str, *inputs: str) -> None:
         """Run a check report over ``target``; an 'error' status fails ``target``."""
         if target in self.failed:
-            self._record(name, "check", "skipped", None, None, None)
+            self.record(name, "check", "skipped", None, None, None)
             return
         rows = report(*[self.tables[i] for i in (target, *inputs)]).collect()
         errors = [r for r in rows if r["status"] == "error"]
@@ -71,12 +71,15 @@ class Build:
         status = "error" if errors else "warn" if warns else "pass"
         if errors:
             self.failed.add(target)
-        self._record(name, "check", status, None, sum(r["failures"] for r in rows), None)
+        self.record(name, "check", status, None, sum(r["failures"] for r in rows), None)
 
-    def _record(self, name, kind, status, row_count, failures, location) -> None:
+    def record(self, name: str, kind: str, status: str, row_count: int | None,
+               failures: int | None, location: str | None) -> None:
+        """Append one step to the build log."""
         self.log.append((len(self.log) + 1, name, kind, status, row_count, failures, location))
 
     def result(self) -> DataFrame:
+        """The build log as a DataFrame, one row per step."""
         return self.spark.createDataFrame(self.log, LOG_SCHEMA)
 
 
@@ -119,7 +122,7 @@ def build_shop_warehouse(spark: SparkSession, raw: dict[str, DataFrame], folder:
         view = stage(raw[source])
         view.createOrReplaceTempView(name)
         b.tables[name] = view
-        b._record(name, "view", "created", None, None, None)
+        b.record(name, "view", "created", None, None, None)
     b.check("shop_source_checks", shop.shop_source_checks, "shop_customers", "shop_orders", "shop_payments")
     if "shop_customers" in b.failed:
         b.failed.update({"stg_customers", "stg_orders", "stg_payments"})
