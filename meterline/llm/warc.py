@@ -230,7 +230,9 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES, columns:
                 if rows:
                     yield _batch(rows, schema.names)
 
-    return ranges.repartition("path", "start").mapInArrow(run, schema)
+    # A fixed number of tasks, since the ranges themselves look too small to spread.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(run, schema)
 
 
 def _batch(rows: list[dict], names: list[str]) -> pa.RecordBatch:
