@@ -2,7 +2,7 @@
 
 Statistics such as word counts have too many keys to broadcast, and joining them
 to every occurrence would shuffle the whole corpus several times. Here a scan
-task first reduces a block of some 32 MB of text to its distinct keys. Only these
+task first reduces a block of some 12 MB of text to its distinct keys. Only these
 are shuffled, to tasks that each total one range of keys. The totals return as a
 table partitioned by block, from which the next scan reads its block's part.
 
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from meterline.llm.components import stored
 from meterline.llm.runs import Texts, texts_of
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
+ROWS_AT_A_TIME = 256
 SENT = "block string, span int, keys binary, values binary"
 
 
@@ -65,8 +66,8 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         return Block(name, rows.drop_columns(["text", "place"]), texts)
 
     for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            part = batch.slice(start, 1000)
+        for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+            part = batch.slice(start, ROWS_AT_A_TIME)
             files = [place.rpartition(":")[0] for place in part.column("place").to_pylist()]
             edges = [0, *(k for k in range(1, len(files)) if files[k] != files[k - 1]), len(files)]
             for low, high in zip(edges[:-1], edges[1:], strict=True):

@@ -43,11 +43,16 @@ COUNT, ANSWER, SUMS = np.dtype("<u4"), np.dtype("<u8"), np.dtype("<f8")
 
 
 class Tokens(NamedTuple):
-    """All tokens of a block: word keys, the keys of the words before, and pair keys."""
+    """All tokens of a block by position among the block's ascending distinct ``keys``.
 
-    words: np.ndarray
+    ``word`` and ``before`` are a token and the word before it, ``pair`` both
+    together. The tokens of row i are ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+
+    keys: np.ndarray
+    word: np.ndarray
     before: np.ndarray
-    pairs: np.ndarray
+    pair: np.ndarray
     bounds: np.ndarray
 
 
@@ -55,24 +60,30 @@ def tokens_of(block: Block) -> Tokens:
     found, sizes = [], []
     for texts in block.texts:
         runs = words(texts)
-        counts = np.diff(runs.bounds)
         found.append(np.insert(runs.hashes & ~PAIR, runs.bounds[1:], END))
-        sizes.append(counts + 1)
+        sizes.append(np.diff(runs.bounds) + 1)
     word = np.concatenate(found)
     bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-    before = np.empty_like(word)
-    before[1:] = word[:-1]
-    before[bounds[:-1]] = START
-    return Tokens(word, before, mix(before * np.uint64(0x9E3779B97F4A7C15) + word) | PAIR, bounds)
+
+    def shifted(values: np.ndarray, start: int | np.uint64) -> np.ndarray:
+        before = np.empty_like(values)
+        before[1:] = values[:-1]
+        before[bounds[:-1]] = start
+        return before
+
+    pair = mix(shifted(word, START) * np.uint64(0x9E3779B97F4A7C15) + word) | PAIR
+    keys, index = np.unique(np.concatenate([word, pair, [START]]), return_inverse=True)
+    index = index.astype(np.int32)
+    count = len(word)
+    return Tokens(keys, index[:count], shifted(index[:count], index[-1]), index[count:-1], bounds)
 
 
 def _counted(tokens: Tokens, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct words, pairs and the start of a block, with their training counts."""
     weight = np.repeat(training, np.diff(tokens.bounds))
-    keys = np.concatenate([tokens.words, tokens.pairs, np.full(len(training), START)])
-    distinct, index = np.unique(keys, return_inverse=True)
-    counts = np.bincount(index, np.concatenate([weight, weight, training]), len(distinct))
-    return distinct, counts.astype(COUNT)
+    counts = sum(np.bincount(index, weight, len(tokens.keys)) for index in (tokens.word, tokens.pair))
+    counts[np.searchsorted(tokens.keys, START)] = training.sum()
+    return tokens.keys, counts.astype(COUNT)
 
 
 def _total_counts(keys: np.ndarray, index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,36 +138,36 @@ def _model(counters: list[float]) -> Model:
     return Model(word[1], word[0], factors, discounts(pair[2:]), (lost + HALF) / (word[1] + HALF))
 
 
-class Looked(NamedTuple):
-    """Training counts of a block's tokens, and which pairs this block answers for."""
+class Counts(NamedTuple):
+    """Training counts of a block's keys, and for which of them this block answers."""
 
-    word: np.ndarray
-    before: np.ndarray
-    pair: np.ndarray
+    count: np.ndarray
     owned: np.ndarray
 
 
-def _look_up(tokens: Tokens, folder: str, block: str) -> Looked:
-    keys = np.unique(np.concatenate([tokens.words, tokens.pairs, [START]]))
-    found = answers(folder, "counts", block, ANSWER).astype(np.int64)
-    if len(found) != len(keys):
+def _look_up(tokens: Tokens, folder: str, block: str) -> Counts:
+    found = answers(folder, "counts", block, ANSWER)
+    if len(found) != len(tokens.keys):
         raise RuntimeError("the documents were read in other blocks than before; keep files and settings unchanged")
-    pair = found[np.searchsorted(keys, tokens.pairs)]
-    word, before = (found[np.searchsorted(keys, x)] >> 1 for x in (tokens.words, tokens.before))
-    return Looked(word, before, pair >> 1, (pair & 1) == 1)
+    return Counts((found >> np.uint64(1)).astype(np.int64), (found & np.uint64(1)) == 1)
+
+
+def _contexts(tokens: Tokens) -> np.ndarray:
+    """Flags of the keys that stand before another word."""
+    flags = np.zeros(len(tokens.keys), bool)
+    flags[tokens.before] = True
+    return flags
 
 
-def _left_over(tokens: Tokens, looked: Looked, model: Model) -> tuple[np.ndarray, np.ndarray]:
+def _left_over(tokens: Tokens, counts: Counts, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """For each word before another: discounted pair mass and unigram mass of pairs the block answers for."""
-    contexts, index = np.unique(tokens.before, return_inverse=True)
-    first = np.zeros(len(index), bool)
-    first[np.unique(tokens.pairs, return_index=True)[1]] = True
-    own = first & looked.owned & (looked.pair > 0)
-    sums = [
-        np.bincount(index[own], mass[own], len(contexts))
-        for mass in (model.pair_mass(looked.pair), model.word_probability(looked.word))
-    ]
-    return contexts, np.stack(sums, axis=1)
+    word, before = np.zeros(len(tokens.keys), np.int32), np.zeros(len(tokens.keys), np.int32)
+    word[tokens.pair], before[tokens.pair] = tokens.word, tokens.before
+    own = np.flatnonzero(counts.owned & (counts.count > 0) & ((tokens.keys & PAIR) == PAIR))
+    masses = model.pair_mass(counts.count[own]), model.word_probability(counts.count[word[own]])
+    flags = _contexts(tokens)
+    sums = [np.bincount(before[own], mass, len(flags))[flags] for mass in masses]
+    return tokens.keys[flags], np.stack(sums, axis=1)
 
 
 def _total_sums(keys: np.ndarray, index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,15 +212,15 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             tokens = tokens_of(block)
-            looked = _look_up(tokens, folder, block.name)
-            contexts = np.unique(tokens.before)
+            counts = _look_up(tokens, folder, block.name).count
+            place = np.cumsum(_contexts(tokens)) - 1
             masses = answers(folder, "contexts", block.name, SUMS).reshape(-1, 2)
-            pair_mass, word_mass = masses[np.searchsorted(contexts, tokens.before)].T
-            after = looked.before + HALF
-            backoff = np.where(looked.before > 0, (1 - pair_mass / after) / (1 - word_mass), 1.0)
-            lower = backoff * model.word_probability(looked.word)
-            chance = np.where(looked.pair > 0, model.pair_mass(looked.pair) / after, lower)
-            base = (looked.word + 1) / (model.tokens + model.vocabulary + 1)
+            pair_mass, word_mass = masses[place[tokens.before]].T
+            word, pair, before = counts[tokens.word], counts[tokens.pair], counts[tokens.before]
+            after = before + HALF
+            backoff = np.where(before > 0, (1 - pair_mass / after) / (1 - word_mass), 1.0)
+            chance = np.where(pair > 0, model.pair_mass(pair) / after, backoff * model.word_probability(word))
+            base = (word + 1) / (model.tokens + model.vocabulary + 1)
             starts = tokens.bounds[:-1]
             count = len(starts)
             yield pa.RecordBatch.from_arrays(
@@ -217,7 +228,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
                     block.rows["doc_id"].combine_chunks(),
                     block.rows["training"].combine_chunks(),
                     pa.array(np.diff(tokens.bounds)),
-                    pa.array(np.add.reduceat((looked.word > 0).astype(np.int64), starts)),
+                    pa.array(np.add.reduceat((word > 0).astype(np.int64), starts)),
                     pa.array(np.full(count, int(model.tokens))),
                     pa.array(np.add.reduceat(np.log10(base), starts)),
                     pa.array(np.add.reduceat(np.log10(chance), starts)),
