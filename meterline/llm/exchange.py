@@ -2,7 +2,7 @@
 
 Statistics such as word counts have too many keys to broadcast, and joining them
 to every occurrence would shuffle the whole corpus several times. Here a scan
-task first reduces a block of some 12 MB of text to its distinct keys. Only these
+task first reduces a block of some 6 MB of text to its distinct keys. Only these
 are shuffled, to tasks that each total one range of keys. The totals return as a
 table partitioned by block, from which the next scan reads its block's part.
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from meterline.llm.components import stored
 from meterline.llm.runs import Texts, texts_of
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 ROWS_AT_A_TIME = 256
 SENT = "block string, span int, keys binary, values binary"
 
@@ -143,7 +143,7 @@ def totals(
     )
     path = f"{folder}/{name}"
     answered.repartition("block").write.partitionBy("block").parquet(path)
-    return sent.sparkSession.read.parquet(path).select("counters").filter("counters is not null")
+    return sent.sparkSession.read.schema("counters array<double>").parquet(path).filter("counters is not null")
 
 
 def answers(folder: str, name: str, block: str, kind: np.dtype) -> np.ndarray:
