@@ -112,8 +112,12 @@ def percent_change(current: Column, previous: Column, places: int = 2) -> Column
 
     NULL when the base is NULL or zero.
     """
-    change = (F.lit(100) * (current - previous)) / F.nullif(previous, F.lit(0))
-    return F.round(change, places).cast("double")
+    base = F.abs(previous)
+    scaled = F.lit(100 * 10**places) * F.abs(current - previous)
+    # Whole-number division of decimals is exact, so the one rounding is the last step.
+    size = F.call_function("div", F.lit(2) * scaled + base, F.nullif(F.lit(2) * base, F.lit(0)))
+    sign = F.signum((current - previous).cast("double")) * F.signum(previous.cast("double"))
+    return sign * size / F.lit(float(10**places))
 
 
 def cents_to_dollars(cents: Column, places: int = 2) -> Column:

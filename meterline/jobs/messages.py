@@ -73,7 +73,7 @@ def publish_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rides(spark: SparkSession, folder: str) -> DataFrame:
-    return rides.drop_all_null_columns(rides.flatten_rides(read_table(spark, folder, "ride_pages")))
+    return rides.flatten_rides(read_table(spark, folder, "ride_pages"))
 
 
 def ride_api_ingest(spark: SparkSession, folder: str) -> DataFrame:

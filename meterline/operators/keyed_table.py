@@ -74,7 +74,9 @@ def read_keyed(
         full = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
         try:
             versions = spark.read.schema(full).parquet(path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             versions = spark.createDataFrame([], full)
     order = [*(prefer or []), F.col(VERSION).desc()]
     return first_per_key(versions, keys, order).drop(VERSION)

@@ -15,7 +15,7 @@ from meterline.operators.relational import bounded_broadcast
 
 # Relative standard deviation asked of the distinct-count sketches: 4096
 # registers, so a 5% error bound is about three standard errors.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 
 
 def day_range(day: str):

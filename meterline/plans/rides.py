@@ -1,9 +1,8 @@
 """Rides from the paged ride API: pages to flat, typed, snake-cased rows.
 
-A listing's pages are read in number order up to its first empty page. Every
-page body is a JSON array of ride objects; each object becomes one row. Names
-are snake-cased, times parsed from either of the API's two text forms, and
-fields that are null in every ride are dropped.
+Every page body is a JSON array of ride objects; each object becomes one row.
+Names are snake-cased and times parsed from either of the API's two text forms.
+The columns are the same for every batch, whatever fields its rides have.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from pyspark.sql import types as T
 
 from meterline.functions.columns import minute_boundaries
 
-# Fields of a ride object and their types, in the API's documented order.
+# Columns of the rides table: the API's fields and their types, in its documented
+# order. Rate_Code and store_and_forward are never filled and not kept.
 RIDE_FIELDS = (
     ("vendor_name", T.StringType()),
     ("Trip_Pickup_DateTime", T.StringType()),
@@ -27,8 +27,6 @@ RIDE_FIELDS = (
     ("Start_Lat", T.DoubleType()),
     ("End_Lon", T.DoubleType()),
     ("End_Lat", T.DoubleType()),
-    ("Rate_Code", T.StringType()),
-    ("store_and_forward", T.StringType()),
     ("Payment_Type", T.StringType()),
     ("Fare_Amt", T.DoubleType()),
     ("surcharge", T.DoubleType()),
@@ -50,19 +48,15 @@ def snake_case(name: str) -> str:
     return re.sub(r"_+", "_", spaced).lower()
 
 
-# An empty page: a JSON array with nothing in it.
-EMPTY_PAGE = r"^\s*\[\s*\]\s*$"
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their ride objects; a body that is no JSON array fails the job.
 
-
-def pages_until_empty(pages: DataFrame) -> DataFrame:
-    """Pages numbered before the listing's first empty page (all pages when none is empty).
-
-    The first empty page is found with a text match, a scalar subquery that
-    never parses the pages' JSON.
+    An empty array has no rides. Where a listing ends is up to whoever fetches
+    it, so a table may hold the pages of many listings.
     """
-    first_empty = pages.where(F.col("body").rlike(EMPTY_PAGE)).agg(F.min("page_no")).scalar()
-    kept = pages.where(first_empty.isNull() | (F.col("page_no") < first_empty))
-    return kept.withColumn("_rides", F.from_json(F.col("body"), RIDE_SCHEMA))
+    rides = F.from_json(F.col("body"), RIDE_SCHEMA)
+    broken = F.raise_error(F.format_string("page %s is not a JSON array of rides", F.col("page_no")))
+    return pages.withColumn("_rides", F.when(F.col("body").isNull() | rides.isNotNull(), rides).otherwise(broken))
 
 
 def parse_ride_time(text):
@@ -71,7 +65,7 @@ def parse_ride_time(text):
 
 def flatten_rides(pages: DataFrame) -> DataFrame:
     """One row per ride object of the pages, with snake-cased names and typed times."""
-    rides = pages_until_empty(pages).select(F.explode("_rides").alias("ride"))
+    rides = parsed_pages(pages).select(F.explode("_rides").alias("ride"))
     columns = []
     for name, _ in RIDE_FIELDS:
         value = F.col(f"ride.{name}")
@@ -81,16 +75,6 @@ def flatten_rides(pages: DataFrame) -> DataFrame:
     return rides.select(*columns)
 
 
-def drop_all_null_columns(df: DataFrame) -> DataFrame:
-    """Drop the columns that are NULL in every row, as schema inference would.
-
-    One aggregate pass counts non-NULL values per column; only the column
-    names come back to the driver.
-    """
-    counts = df.agg(*[F.count(c).alias(c) for c in df.columns]).first()
-    return df.select(*[c for c in df.columns if counts[c] > 0])
-
-
 def average_ride_minutes(rides: DataFrame) -> DataFrame:
     """Mean minute boundaries crossed per ride, over rides with both times."""
     minutes = minute_boundaries(F.col("trip_pickup_date_time"), F.col("trip_dropoff_date_time"))
@@ -103,5 +87,5 @@ def ingest_rides(pages: DataFrame, table_path: str) -> DataFrame:
     ``pages`` is either the stored pages table or the live API read through
     ``meterline.sources.paged_api.read_pages``; both have ``page_no`` and ``body``.
     """
-    drop_all_null_columns(flatten_rides(pages)).write.mode("append").parquet(table_path)
+    flatten_rides(pages).write.mode("append").parquet(table_path)
     return pages.sparkSession.read.parquet(table_path)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.plans.rides import drop_all_null_columns, snake_case
+from meterline.plans.rides import snake_case
 
 
 def read_json_normalized(spark: SparkSession, paths: Sequence[str], multi_line: bool = False) -> DataFrame:
@@ -26,11 +26,15 @@ def read_json_normalized(spark: SparkSession, paths: Sequence[str], multi_line:
         .json(list(paths))
     )
     named = records.select(*[F.col(f"`{c}`").alias(snake_case(c)) for c in records.columns])
-    return drop_all_null_columns(named)
+    counts = named.agg(*[F.count(c).alias(c) for c in named.columns]).first()
+    return named.select(*[c for c in named.columns if counts[c] > 0])
 
 
 def load_json_normalized(spark: SparkSession, paths: Sequence[str], table_path: str,
                          multi_line: bool = False) -> DataFrame:
-    """Append the normalised records to the table at ``table_path``; return the whole table."""
+    """Append the normalised records to the table at ``table_path``; return the whole table.
+
+    Its columns are those of all batches together.
+    """
     read_json_normalized(spark, paths, multi_line).write.mode("append").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return spark.read.option("mergeSchema", "true").parquet(table_path)

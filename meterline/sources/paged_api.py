@@ -7,9 +7,8 @@ O(log n) probes (doubling, then bisection), which assumes pages are numbered
 without gaps, then splits the page numbers into ranges that executors fetch
 in parallel, each with a bounded number of retries. Each row is one page:
 ``page_no`` and the raw ``body``, the same shape as a table of stored pages,
-so the ride flattening reads either. Empty pages are returned too, so that
-the flattening can stop at the first one even when the API serves pages
-past it.
+so the ride flattening reads either. Empty pages are read too, and
+``read_pages`` stops at the first one even when the API serves pages past it.
 
 Register once per session with ``register(spark)``, then::
 
@@ -24,8 +23,12 @@ import urllib.request
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# A JSON array with nothing in it, which ends a listing.
+EMPTY_PAGE = r"^\s*(\[\s*\])?\s*$"
+
 PAGE_SCHEMA = "page_no bigint, body string"
 
 # Pages one executor task fetches.
@@ -83,6 +86,8 @@ def last_page(template: str, first: int = 1) -> int:
 class PageRange(InputPartition):
     first: int
     last: int
+    filled: int
+    """Last page with rides; a page up to here must exist."""
 
 
 class PagedJsonReader(DataSourceReader):
@@ -92,9 +97,10 @@ class PagedJsonReader(DataSourceReader):
         self.per_task = int(options.get("pages_per_task", PAGES_PER_TASK))
 
     def partitions(self):
-        end = last_page(self.template, self.first) + 1
+        filled = last_page(self.template, self.first)
+        end = filled + 1
         return [
-            PageRange(start, min(start + self.per_task - 1, end))
+            PageRange(start, min(start + self.per_task - 1, end), filled)
             for start in range(self.first, end + 1, self.per_task)
         ]
 
@@ -103,6 +109,8 @@ class PagedJsonReader(DataSourceReader):
             body = fetch_page(self.template, page)
             if body is not None:
                 yield (page, body)
+            elif page <= partition.filled:
+                raise FileNotFoundError(f"page {page} is missing, though the listing goes on to {partition.filled}")
 
 
 class PagedJsonSource(DataSource):
@@ -125,11 +133,13 @@ def register(spark: SparkSession) -> None:
 
 
 def read_pages(spark: SparkSession, url_template: str, first_page: int = 1) -> DataFrame:
-    """The API's pages through the first empty one after the last full page, fetched by executors in ranges."""
+    """The API's pages through the first empty one, fetched by executors in ranges."""
     register(spark)
-    return (
+    pages = (
         spark.read.format("paged_json")
         .option("url", url_template)
         .option("first_page", str(first_page))
         .load()
     )
+    end = pages.where(F.col("body").rlike(EMPTY_PAGE)).agg(F.min("page_no")).scalar()
+    return pages.where(end.isNull() | (F.col("page_no") <= end))

@@ -8,6 +8,7 @@ A broker connector can replace it by producing those columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +21,16 @@ _ROW_BITS = (1 << 33) - 1
 def publish(records: DataFrame, folder: str, partitions: int) -> DataFrame:
     """Append records to the topic folder, spread over ``partitions`` partitions.
 
-    Rows are dealt out round-robin; each partition numbers its records from
-    0 in order. The write commits as one job, so every message of the call
+    Rows are dealt out round-robin; each partition numbers its records in
+    order, from the first offset that no earlier record of the topic has. The write commits as one job, so every message of the call
     is in the topic once it returns. Returns a scan of the topic.
     """
     spread = records.repartition(partitions)
+    first = _next_offset(records.sparkSession, folder)
     stamped = spread.select(
         "topic",
         F.spark_partition_id().alias("msg_partition"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).alias("msg_offset"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)) + F.lit(first)).alias("msg_offset"),
         F.current_timestamp().alias("publish_ts"),
         "key",
         "value",
@@ -37,6 +39,17 @@ def publish(records: DataFrame, folder: str, partitions: int) -> DataFrame:
     return read_topic(records.sparkSession, folder)
 
 
+def _next_offset(spark: SparkSession, folder: str) -> int:
+    """The offset after the highest one in the topic, 0 for a topic without records."""
+    try:
+        highest = read_topic(spark, folder).agg(F.max("msg_offset")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        highest = None
+    return 0 if highest is None else highest + 1
+
+
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     """All records of a topic folder, from the earliest offset."""
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(folder)

@@ -37,7 +37,6 @@ DECLARED_ID_FIELDS = ("PULocationID", "DOLocationID")
 # caught by the checks below instead of silently becoming NULL.
 _RAW_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in DECLARED_TIME_FIELDS + DECLARED_ID_FIELDS]
-    + [T.StructField("_unparsed", T.StringType())]
 )
 
 DECODED_COLUMNS = ("msg_partition", "msg_offset", *DECLARED_TIME_FIELDS, *DECLARED_ID_FIELDS)
@@ -62,8 +61,15 @@ def encode_trip_messages(trips: DataFrame, topic: str = TRIP_TOPIC) -> DataFrame
 
 
 def _one_object(text: Column) -> Column:
-    trimmed = F.trim(text)
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    """The declared fields of ``text`` if it is one whole JSON object, else NULL.
+
+    Spark's parser stops after the first object. Read as the only element of an
+    array, an object with anything behind it is an error.
+    """
+    options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_RAW_SCHEMA), options)
+    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(parsed) == 1)
+    return F.when(whole, parsed[0])
 
 
 def decode_trip_messages(records: DataFrame) -> DataFrame:
@@ -75,10 +81,7 @@ def decode_trip_messages(records: DataFrame) -> DataFrame:
     and any text in other fields are ignored.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(
-        text, _RAW_SCHEMA, {"columnNameOfCorruptRecord": "_unparsed", "allowNonNumericNumbers": "true"}
-    )
-    staged = records.withColumns({"value_text": text, "_json": parsed})
+    staged = records.withColumns({"value_text": text, "_json": _one_object(text)})
     typed = {f: F.try_to_timestamp(F.col(f"_json.{f}"), F.lit(MESSAGE_TIME_FORMAT)) for f in DECLARED_TIME_FIELDS}
     typed.update({f: F.col(f"_json.{f}").try_cast("int") for f in DECLARED_ID_FIELDS})
     fields_parse = F.lit(True)
@@ -88,8 +91,6 @@ def decode_trip_messages(records: DataFrame) -> DataFrame:
         F.col("value").isNotNull()
         & F.is_valid_utf8(F.col("value_text"))
         & F.col("_json").isNotNull()
-        & F.col("_json._unparsed").isNull()
-        & _one_object(F.col("value_text"))
         & fields_parse
     )
     return staged.withColumns({**typed, "decoded": F.coalesce(decoded, F.lit(False))}).drop("_json")
@@ -127,10 +128,10 @@ def record_display(records: DataFrame, width: int = 12) -> DataFrame:
     """Key and value as UTF-8 text and the consumer's display line for each record.
 
     Key and value are left-aligned and padded to at least ``width`` characters,
-    never cut; a NULL shows as empty text.
+    never cut; a NULL shows as empty text and an invalid byte as U+FFFD.
     """
-    key_text = F.decode(F.col("key"), "UTF-8")
-    value_text = F.decode(F.col("value"), "UTF-8")
+    key_text = F.make_valid_utf8(F.col("key").cast("string"))
+    value_text = F.make_valid_utf8(F.col("value").cast("string"))
     pad = f"%-{width}s"
     line = F.concat(
         F.lit("Consumed event from topic "),

@@ -67,16 +67,17 @@ def closed_sessions(decoded: DataFrame, gap: str = SESSION_GAP, delay: str = WAT
 
 
 def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
-          processing_time: str = "30 seconds") -> StreamingQuery:
+          processing_time: str = "30 seconds", close_sessions: bool = True) -> StreamingQuery:
     """Start the session job; with ``available_now`` it stops once the topic is drained.
 
-    Micro-batches without new records are not run, so sessions close only
-    as new records move the watermark; every run over the same batches then
-    writes the same table, however often it is stopped and resumed. The
+    After the last records, a batch without new ones writes the sessions that
+    their watermark closes. A run that stops midway and is resumed over later
+    records leaves that batch out (``close_sessions=False``), and then writes
+    the same table as an uninterrupted run. The
     query takes its settings when it starts, so the session's own settings
     are restored right after.
     """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(close_sessions).lower()}
     if job.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(job.state_partitions)
     previous = {key: spark.conf.get(key, None) for key in settings}
@@ -108,9 +109,9 @@ def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
                 spark.conf.set(key, value)
 
 
-def run_until_drained(spark: SparkSession, job: SessionStream) -> list[dict]:
+def run_until_drained(spark: SparkSession, job: SessionStream, close_sessions: bool = True) -> list[dict]:
     """Run the job over everything in the topic now; return its progress reports."""
-    query = start(spark, job, available_now=True)
+    query = start(spark, job, available_now=True, close_sessions=close_sessions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -46,7 +46,7 @@ def test_pages_flatten_into_rides(spark, scratch):
     url = write_pages(scratch, pages)
     fetched = read_pages(spark, url)
     assert sorted(r["page_no"] for r in fetched.collect())[:21] == list(range(1, 22))
-    flat = rides.drop_all_null_columns(rides.flatten_rides(fetched))
+    flat = rides.flatten_rides(fetched)
     assert flat.count() == 60
     assert "rate_code" not in flat.columns and "store_and_forward" not in flat.columns
     assert flat.where("trip_dropoff_date_time IS NULL").count() == 0
