@@ -62,9 +62,11 @@ def payment_type_label(code: Column) -> Column:
 def to_money(amount: Column) -> Column:
     """A raw double amount as exact money, rounded half up to 9 places.
 
-    NaN, infinities and overflow become NULL rather than failing the load.
+    NULL stays NULL. NaN, infinities and overflow fail the job, since as NULL
+    they would silently drop out of every sum.
     """
-    return amount.try_cast(MONEY)
+    unfit = F.raise_error(F.concat(F.lit("amount does not fit money: "), amount.cast("string")))
+    return F.coalesce(amount.try_cast(MONEY), F.when(amount.isNotNull(), unfit.cast(MONEY)))
 
 
 def round_half_away_int(value: Column) -> Column:

@@ -1,17 +1,17 @@
 """A Parquet table keyed by columns, with idempotent upserts.
 
 Plain Parquet has no MERGE, so the table keeps one folder per merge,
-``version=<n>``, holding that merge's rows. A read resolves each key to one
-row: by default the row of the newest version, or, with a ``prefer`` order,
-the row first under that order whatever version wrote it. Resolution is a
+``writer=<name>/version=<n>``, holding that merge's rows. A read resolves each
+key to one row: by default the row merged last, or, with a ``prefer`` order,
+the row first under that order whatever merge wrote it. Resolution is a
 ``row_number() == 1`` filter over the key, which Spark limits inside each map
 task before the shuffle, so a key written many times costs little.
 
 Each merge is one write job of one version folder with dynamic partition
 overwrite: the folder appears whole at job commit, and writing the same
 version again (a replayed stream batch) replaces it instead of adding rows.
-A replayed batch under a new version changes nothing either, since its rows
-resolve to the same values.
+Every writer numbers its own versions, so streams with different checkpoints
+can merge into one table without replacing each other's rows.
 """
 
 from __future__ import annotations
@@ -25,7 +25,12 @@ from pyspark.sql import types as T
 
 from meterline.operators.relational import first_per_key
 
-VERSION = "version"
+WRITER, VERSION, MERGED_AT = "writer", "version", "merged_at"
+
+
+def stream_writer(batch: DataFrame) -> str:
+    """Writer name of the stream that ``batch`` belongs to: its checkpoint's query id."""
+    return f"stream-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
 
 
 def upsert(
@@ -35,8 +40,9 @@ def upsert(
     version: int,
     prefer: Sequence[Column] | None = None,
     unique: bool = False,
+    writer: str = "job",
 ) -> None:
-    """Merge ``batch`` into the keyed table at ``path`` as version ``version``.
+    """Merge ``batch`` into the keyed table at ``path`` as ``writer``'s version ``version``.
 
     Rows of the batch that share a key are first reduced to one, the first
     under ``prefer`` (or any one of equal rows when there is no preference).
@@ -46,11 +52,13 @@ def upsert(
     if not unique:
         order = list(prefer) if prefer else [F.col(c).asc_nulls_last() for c in batch.columns if c not in keys]
         batch = first_per_key(batch, keys, order)
-    rows = batch.withColumn(VERSION, F.lit(version).cast("long"))
+    rows = batch.withColumns(
+        {MERGED_AT: F.current_timestamp(), WRITER: F.lit(writer), VERSION: F.lit(version).cast("long")}
+    )
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
+        .partitionBy(WRITER, VERSION)
         .parquet(path)
     )
 
@@ -64,22 +72,23 @@ def read_keyed(
 ) -> DataFrame:
     """The table's current rows: one per key.
 
-    Without ``prefer`` the newest version wins; with it, the row first under
-    ``prefer`` wins, ties going to the newer version. With a ``schema``, a
+    Without ``prefer`` the row merged last wins; with it, the row first under
+    ``prefer`` wins, ties going to the later merge. With a ``schema``, a
     table that has no merge yet reads as empty instead of failing.
     """
     if schema is None:
         versions = spark.read.parquet(path)
     else:
-        full = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
+        added = {MERGED_AT: T.TimestampType(), WRITER: T.StringType(), VERSION: T.LongType()}
+        full = T.StructType([*schema.fields, *(T.StructField(name, kind) for name, kind in added.items())])
         try:
             versions = spark.read.schema(full).parquet(path)
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
             versions = spark.createDataFrame([], full)
-    order = [*(prefer or []), F.col(VERSION).desc()]
-    return first_per_key(versions, keys, order).drop(VERSION)
+    order = [*(prefer or []), F.col(MERGED_AT).desc(), F.col(VERSION).desc()]
+    return first_per_key(versions, keys, order).drop(MERGED_AT, WRITER, VERSION)
 
 
 def compact(spark: SparkSession, path: str, new_path: str, keys: Sequence[str],

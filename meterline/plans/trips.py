@@ -9,6 +9,8 @@ fact does the same for for-hire trips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +98,7 @@ def survivor_order(raw: DataFrame, pickup: str, dropoff: str) -> list[Column]:
 
 
 def _stage_trips(raw: DataFrame, pickup: str, dropoff: str,
-                 trip_type: Column, ehail_fee: Column) -> DataFrame:
+                 trip_type: Column, ehail_fee: Column, extra: Sequence[Column]) -> DataFrame:
     kept = raw.where(F.col("VendorID").isNotNull())
     survivors = first_per_key(kept, ["VendorID", pickup], survivor_order(raw, pickup, dropoff))
     money = {c: to_money(F.col(c)) for c in MONEY_COLUMNS if c != "ehail_fee"}
@@ -116,21 +118,26 @@ def _stage_trips(raw: DataFrame, pickup: str, dropoff: str,
         *[money[c].alias(c) for c in MONEY_COLUMNS],
         F.coalesce(F.col("payment_type").cast("long"), F.lit(0).cast("long")).alias("payment_type"),
         payment_type_label(F.col("payment_type")).alias("payment_type_description"),
+        *extra,
     )
 
 
-def stage_green_trips(raw: DataFrame) -> DataFrame:
-    """Staged green trips: typed, one row per vendor and pickup time."""
+def stage_green_trips(raw: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Staged green trips: typed, one row per vendor and pickup time.
+
+    ``extra`` names further columns of the raw trips to carry along.
+    """
     return _stage_trips(
         raw,
         "lpep_pickup_datetime",
         "lpep_dropoff_datetime",
         trip_type=F.col("trip_type"),
         ehail_fee=to_money(F.col("ehail_fee")),
+        extra=extra,
     )
 
 
-def stage_yellow_trips(raw: DataFrame) -> DataFrame:
+def stage_yellow_trips(raw: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Staged yellow trips: green's shape, street-hail trip type, no e-hail fee."""
     return _stage_trips(
         raw,
@@ -138,6 +145,7 @@ def stage_yellow_trips(raw: DataFrame) -> DataFrame:
         "tpep_dropoff_datetime",
         trip_type=F.lit(1),
         ehail_fee=F.lit(0).cast(MONEY),
+        extra=extra,
     )
 
 

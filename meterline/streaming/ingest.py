@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.operators.keyed_table import read_keyed, upsert
+from meterline.operators.keyed_table import read_keyed, stream_writer, upsert
 from meterline.sources.topic import stream_topic
 from meterline.streaming.codec import (
     DECODED_COLUMNS,
@@ -66,8 +66,9 @@ def start(spark: SparkSession, job: TopicIngest, available_now: bool = True,
         batch.persist()
         try:
             # A topic holds one record per partition and offset, so each batch is unique per key.
-            upsert(decoded_rows(batch), job.table_path, list(RECORD_KEY), batch_id, unique=True)
-            upsert(quarantined_rows(batch), job.quarantine_path, list(RECORD_KEY), batch_id, unique=True)
+            writer = stream_writer(batch)
+            upsert(decoded_rows(batch), job.table_path, list(RECORD_KEY), batch_id, unique=True, writer=writer)
+            upsert(quarantined_rows(batch), job.quarantine_path, list(RECORD_KEY), batch_id, unique=True, writer=writer)
         finally:
             batch.unpersist()
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.operators.keyed_table import read_keyed, upsert
+from meterline.operators.keyed_table import read_keyed, stream_writer, upsert
 from meterline.operators.sessions import SESSION_GAP, streaming_session_aggregate
 from meterline.plans.topic import PAIR
 from meterline.sources.topic import stream_broker_topic, stream_topic
@@ -91,7 +91,7 @@ def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Sessions of one pair never share a last dropoff, so emitted rows are unique per key.
-        upsert(batch, job.table_path, list(SESSION_KEY), batch_id, unique=True)
+        upsert(batch, job.table_path, list(SESSION_KEY), batch_id, unique=True, writer=stream_writer(batch))
 
     writer = (
         sessions.writeStream.outputMode("append")
