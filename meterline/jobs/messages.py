@@ -14,9 +14,6 @@ from meterline.streaming import codec
 # Location pair and time window of the session drill-down.
 DRILLDOWN = (75, 74, "2019-10-05 00:00:00", "2019-10-12 00:00:00")
 
-# Partitions of the published trip topic.
-TOPIC_PARTITIONS = 4
-
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     return codec.decoded_rows(codec.decode_trip_messages(read_table(spark, folder, "trip_messages")))
@@ -68,7 +65,7 @@ def publish_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every raw green trip to the trip topic; return the published records."""
     configure(spark)
     records = codec.encode_trip_messages(read_table(spark, folder, "green_tripdata"))
-    published = publish(records, f"{run_folder(spark, 'publish_trip_messages')}/green_tripdata", TOPIC_PARTITIONS)
+    published = publish(records, f"{run_folder(spark, 'publish_trip_messages')}/green_tripdata")
     return published.select("topic", "key", "value")
 
 

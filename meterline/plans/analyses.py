@@ -120,15 +120,15 @@ def batch_questions(raw: DataFrame, lookup: DataFrame, day: str,
     a scalar subquery over the zone frequencies.
     """
     start, end = day_range(day)
-    rarest = rarest_zone(raw, lookup)
+    rarest = rarest_zone(raw, lookup).select(F.struct("zone", "trips")).scalar()
     return raw.agg(
         F.count_if((F.col(pickup) >= start) & (F.col(pickup) < end)).alias("trips_on_day"),
         F.max(duration_hours(F.col(pickup), F.col(dropoff))).alias("max_hours"),
     ).select(
         "trips_on_day",
         "max_hours",
-        rarest.select("zone").scalar().alias("rarest_zone"),
-        rarest.select("trips").scalar().alias("rarest_zone_trips"),
+        rarest["zone"].alias("rarest_zone"),
+        rarest["trips"].alias("rarest_zone_trips"),
     )
 
 

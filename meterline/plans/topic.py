@@ -53,12 +53,9 @@ def busiest_pairs(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     """Location pairs carrying at least ``share`` of all decoded trips, with their counts.
 
     Counts are exact: a grouped count with a map-side partial step, whose
-    state per task is bounded by the number of distinct pairs. The total is
-    a scalar subquery over the same rows.
+    state per task is bounded by the number of distinct pairs. The total adds
+    up the grouped counts, so both share one pass over the trips.
     """
-    total = decoded.agg(F.count("*")).scalar()
-    return (
-        decoded.groupBy(*PAIR)
-        .agg(F.count("*").alias("trips"))
-        .where(F.col("trips") >= F.lit(share) * total)
-    )
+    counts = decoded.groupBy(*PAIR).agg(F.count("*").alias("trips"))
+    total = counts.agg(F.sum("trips")).scalar()
+    return counts.where(F.col("trips") >= F.lit(share) * total)

@@ -49,10 +49,22 @@ def release_name(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE {name}")
 
 
-def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Register (or re-register) ``name`` over files in place, without copying them."""
-    release_name(spark, name)
-    spark.catalog.createTable(name, path=path, source=fmt)
+def external_table(
+    spark: SparkSession, name: str, path: str | list[str], fmt: str = "parquet", **options: str
+) -> DataFrame:
+    """Register (or re-register) ``name`` over files in place, without copying them.
+
+    One folder or file becomes a catalog table that later sessions see. Several
+    paths, or patterns such as ``trips-2019-*.csv``, become a view of this session,
+    since a catalog table has one location. ``options`` go to the reader, for
+    example ``header="true"`` for CSV files.
+    """
+    paths = [path] if isinstance(path, str) else path
+    if len(paths) == 1 and not set("*?[{") & set(paths[0]):
+        release_name(spark, name)
+        spark.catalog.createTable(name, path=paths[0], source=fmt, **options)
+    else:
+        materialize_view(spark.read.format(fmt).options(**options).load(paths), name)
     return spark.table(name)
 
 

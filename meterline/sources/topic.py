@@ -18,14 +18,16 @@ from meterline.sources.raw import TOPIC_RECORD_SCHEMA
 _ROW_BITS = (1 << 33) - 1
 
 
-def publish(records: DataFrame, folder: str, partitions: int) -> DataFrame:
+def publish(records: DataFrame, folder: str, partitions: int | None = None) -> DataFrame:
     """Append records to the topic folder, spread over ``partitions`` partitions.
 
-    Rows are dealt out round-robin; each partition numbers its records in
-    order, from the first offset that no earlier record of the topic has. The write commits as one job, so every message of the call
-    is in the topic once it returns. Returns a scan of the topic.
+    By default there are as many partitions as tasks that the cluster runs at
+    once. Rows are dealt out round-robin; each partition numbers its records in
+    order, from the first offset that no earlier record of the topic has. The
+    write commits as one job, so every message of the call is in the topic once
+    it returns. Returns a scan of the topic.
     """
-    spread = records.repartition(partitions)
+    spread = records.repartition(partitions or records.sparkSession.sparkContext.defaultParallelism)
     first = _next_offset(records.sparkSession, folder)
     stamped = spread.select(
         "topic",

@@ -29,6 +29,15 @@ from meterline.streaming.codec import decode_trip_messages, decoded_rows
 # Event-time delay after which a record counts as late.
 WATERMARK_DELAY = "5 seconds"
 
+# Trips of a busy pair are merged into sessions before the shuffle, so its one
+# state task gets few rows; open sessions are kept on disk, not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 # Key of the session table.
 SESSION_KEY = (*PAIR, "lpep_pickup_datetime", "lpep_dropoff_datetime")
 
@@ -77,7 +86,7 @@ def start(spark: SparkSession, job: SessionStream, available_now: bool = True,
     query takes its settings when it starts, so the session's own settings
     are restored right after.
     """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(close_sessions).lower()}
+    settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(close_sessions).lower()}
     if job.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(job.state_partitions)
     previous = {key: spark.conf.get(key, None) for key in settings}

@@ -73,3 +73,15 @@ def test_revenue_aggregates_partially_before_the_shuffle(spark, medium, plan_of)
 def test_sessions_are_computed_per_key_and_chunk(spark, medium, plan_of):
     plan = plan_of(messages.trip_sessions_batch(spark, medium))
     assert "_chunk" in plan and "MergingSessions" not in plan
+
+
+def test_busiest_pairs_counts_the_topic_once(spark, medium, plan_of):
+    pairs = messages.approx_busiest_pairs(spark, medium)
+    pairs.collect()
+    assert "ReusedExchange" in plan_of(pairs)
+
+
+def test_batch_questions_count_zones_once(spark, medium, plan_of):
+    answers = analyses.taxi_batch_questions(spark, medium)
+    answers.collect()
+    assert plan_of(answers).split("Initial Plan")[0].count("Subquery subquery#") == 1

@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.config import run_folder, shared_folder
 from meterline.sources.tables import external_table, managed_table, release_name, write_table
@@ -43,3 +44,15 @@ def test_a_table_that_owns_its_files_is_never_dropped(spark):
 def test_run_folders_are_new_and_under_the_checkpoint_folder(spark):
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(shared_folder(spark)) and b.startswith(shared_folder(spark))
+
+
+def test_external_table_over_csv_patterns_and_several_paths(spark, scratch):
+    folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:8]}")
+    for part in ("a-1", "a-2", "b-1"):
+        spark.range(2).withColumn("part", F.lit(part)).write.option("header", "true").csv(f"{folder}/{part}")
+    options = {"fmt": "csv", "header": "true"}
+    assert external_table(spark, "tables_test_csv", f"{folder}/a-1", **options).columns == ["id", "part"]
+    assert spark.table("tables_test_csv").count() == 2
+    assert external_table(spark, "tables_test_pattern", f"{folder}/a-*", **options).count() == 4
+    both = external_table(spark, "tables_test_several", [f"{folder}/a-*", f"{folder}/b-1"], **options)
+    assert sorted(r.part for r in both.collect()) == ["a-1", "a-1", "a-2", "a-2", "b-1", "b-1"]
