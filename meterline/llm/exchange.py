@@ -26,9 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.components import stored
-from meterline.llm.runs import Texts, texts_of
+from meterline.llm.runs import Texts, distinct, texts_of
 
 BLOCK_BYTES = 6 << 20
+# Text whose keys one range totals, about.
+SPAN_BYTES = 16 << 20
 ROWS_AT_A_TIME = 256
 SENT = "block string, span int, keys binary, values binary"
 
@@ -55,6 +57,12 @@ def placed(docs: DataFrame, text: str, columns: dict[str, Column], folder: str)
         return kept.select(place, *columns, "text")
 
 
+def span_count(rows: DataFrame) -> int:
+    """Number of key ranges for the texts of ``rows``, so that a range fits in a task at any size."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SPAN_BYTES))
+
+
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """Gather the rows of a scan task into blocks; a block never spans two files."""
     held, size, file = [], 0, None
@@ -93,16 +101,19 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def send(block: str, keys: np.ndarray, values: np.ndarray, spans: int) -> pa.RecordBatch:
-    """A block's ascending distinct ``keys`` with a row of ``values`` each, cut into key ranges."""
+    """A block's ascending distinct ``keys`` with a row of ``values`` each, cut into key ranges.
+
+    Ranges without a key of the block are left out, so there are never more rows than keys.
+    """
     edges = np.array([(k << 64) // spans for k in range(1, spans)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-    parts = list(zip(cuts[:-1], cuts[1:], strict=True))
+    parts = [(span, a, b) for span, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([block] * spans),
-            pa.array(range(spans), pa.int32()),
-            pa.array([_packed(keys[a:b]) for a, b in parts], pa.binary()),
-            pa.array([values[a:b].tobytes() for a, b in parts], pa.binary()),
+            pa.array([block] * len(parts)),
+            pa.array([span for span, _, _ in parts], pa.int32()),
+            pa.array([_packed(keys[a:b]) for _, a, b in parts], pa.binary()),
+            pa.array([values[a:b].tobytes() for _, a, b in parts], pa.binary()),
         ],
         ["block", "span", "keys", "values"],
     )
@@ -126,8 +137,7 @@ def totals(
     def run(group: pa.Table) -> pa.Table:
         keys = [_unpacked(k.as_py()) for k in group["keys"]]
         values = np.concatenate([np.frombuffer(v.as_py(), kind) for v in group["values"]])
-        distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
-        answers, counters = total(distinct, index, values)
+        answers, counters = total(*distinct(np.concatenate(keys)), values)
         cuts = np.cumsum([0, *map(len, keys)])
         return pa.table(
             {

@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.config import run_folder
-from meterline.llm.exchange import SENT, Block, answers, blocks, placed, send, totals
-from meterline.llm.runs import mix, words
+from meterline.llm.exchange import SENT, Block, answers, blocks, placed, send, span_count, totals
+from meterline.llm.runs import distinct, mix, words
 
 # Counts up to this one are discounted.
 DISCOUNTED = 5
@@ -72,9 +72,10 @@ def tokens_of(block: Block) -> Tokens:
         return before
 
     pair = mix(shifted(word, START) * np.uint64(0x9E3779B97F4A7C15) + word) | PAIR
-    keys, index = np.unique(np.concatenate([word, pair, [START]]), return_inverse=True)
-    index = index.astype(np.int32)
     count = len(word)
+    together = np.concatenate([word, pair, [START]])
+    del word, pair
+    keys, index = distinct(together)
     return Tokens(keys, index[:count], shifted(index[:count], index[-1]), index[count:-1], bounds)
 
 
@@ -185,10 +186,9 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     null text is its end alone. Without training rows every token is unknown,
     with probability one.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "katz")
-    spans = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = run_folder(docs.sparkSession, "katz")
     rows = placed(docs, text, {"doc_id": F.col(doc_id), "training": F.coalesce(training, F.lit(True))}, folder)
+    spans = span_count(rows)
 
     def flags(block: Block) -> np.ndarray:
         return block.rows["training"].to_numpy().astype(float)

@@ -49,7 +49,7 @@ def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) < length:
         for name, base in (("_powers", _BASE), ("_inverses", _BASE_INVERSE)):
-            table = np.full(max(length, CHUNK_BYTES), base, np.uint64)
+            table = np.full(max(length, CHUNK_BYTES >> 1), base, np.uint64)
             table[0] = 1
             globals()[name] = np.cumprod(table, dtype=np.uint64)
     return _powers, _inverses
@@ -124,6 +124,17 @@ def words(texts: Texts, fold_case: bool = True) -> Runs:
     return hash_runs(texts, WORD_BREAKS, FOLDED_VALUES if fold_case else BYTE_VALUES)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct ``values`` and each value's position among them, in little memory."""
+    order = np.argsort(values)
+    ascending = values[order]
+    first = np.ones(len(values), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=first[1:])
+    index = np.empty(len(values), np.int32)
+    index[order] = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    return ascending[first], index
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` runs from each position on; rows are not told apart."""
     count = max(0, len(hashes) - size + 1)

@@ -8,14 +8,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.llm import katz
+from meterline.llm import exchange, katz
 
 
 def words(text: str | None) -> list:
     return [*(text or "").encode().lower().split(), None]
 
 
-def test_scores_match_a_direct_model_that_adds_up_to_one(docs):
+def test_scores_match_a_direct_model_that_adds_up_to_one(docs, monkeypatch):
+    # Many key ranges, some without a key of some block.
+    monkeypatch.setattr(exchange, "SPAN_BYTES", 50)
     found = katz.score(docs, F.col("doc_id") % 3 != 0).collect()
     rows = [(r.doc_id, words(r.text)) for r in docs.collect()]
     training = [tokens for doc_id, tokens in rows if doc_id is None or doc_id % 3]
