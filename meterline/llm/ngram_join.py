@@ -241,11 +241,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     signatures = stored(texts.mapInArrow(_describe, schema), folder, "signatures")
     clusters = _clusters(signatures, folder)
 
-    # One text for each clustered set, then the set itself.
-    chosen = signatures.join(clusters, F.col("set_id") == F.col("node")).select(
-        "set_id", "row_key", F.col("component").alias("cluster")
+    # One text for each clustered set, then the set itself. Copies are reduced before
+    # the shuffle, so a text that repeats very often fills no task.
+    chosen = (
+        signatures.groupBy("set_id")
+        .agg(F.min("row_key").alias("row_key"))
+        .join(clusters, F.col("set_id") == F.col("node"))
+        .select("set_id", "row_key", F.col("component").alias("cluster"))
     )
-    chosen = first_per_key(chosen, ["set_id"], [F.col("row_key")])
     payloads = (
         texts.select("row_key", "text")
         .join(chosen, "row_key")
