@@ -2,10 +2,16 @@
 
 A text is scanned as it stands. Then a worklist unwraps what it carries: URL
 escapes, Unicode escapes, base64 runs, and gzip or zlib streams inside them. Each
-unwrapped layer is scanned and unwrapped in turn until nothing new appears. A
-layer already seen at the same place is skipped, which ends cycles such as an
-archive that contains itself. Every byte of a layer knows which characters of the
-text it came from, so a find is reported where the reader of the text sees it.
+unwrapped layer is scanned and unwrapped in turn until nothing new appears, whether
+it is text or not. A layer already seen at the same place is skipped, which ends
+cycles such as an archive that contains itself. Every byte of a layer knows which
+characters of the text it came from, so a find is reported where the reader of the
+text sees it.
+
+Base64 may begin anywhere in a run of its characters, such as after the path of a
+URL, so a run is decoded from each of its first four characters. What follows the
+encoded part in the same run is decoded with it, so a find may end a few characters
+late, but never early.
 
 Kinds of secrets: an assignment to a password-like name, a cloud access key id,
 and a long run of hexadecimal digits.
@@ -14,7 +20,6 @@ and a long run of hexadecimal digits.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -39,8 +44,10 @@ KINDS = ("assign", "access", "hex", "oversized")
 
 URL_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
 UNICODE_ESCAPE = re.compile(rb"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-BASE64_RUN = re.compile(rb"[A-Za-z0-9+/_-]{20,}={0,2}")
-COMPRESSED = (b"\x1f\x8b\x08", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+# The shortest secret, such as token=abcdefgh, has 14 bytes and so 19 characters in base64.
+BASE64_RUN = re.compile(rb"[A-Za-z0-9+/_-]{19,}")
+STANDARD = bytes.maketrans(b"-_", b"+/")
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 # Largest layer that a compressed stream may expand to.
 MAX_LAYER_BYTES = 64 << 20
 
@@ -99,42 +106,42 @@ def _code_unit(match: re.Match) -> bytes:
     return chr(int(match[1] or match[2], 16)).encode("utf-8", "replace")
 
 
-def _is_text(data: bytes) -> bool:
-    try:
-        return all(c.isprintable() or c.isspace() for c in data.decode())
-    except UnicodeDecodeError:
-        return False
+def _may_hold(data: bytes) -> bool:
+    """Whether ``data`` has a secret or anything that can be unwrapped."""
+    wrapped = (BASE64_RUN, COMPRESSED, URL_ESCAPE, UNICODE_ESCAPE)
+    return any(pattern.search(data) for pattern in wrapped) or bool(find_plain(data))
 
 
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     for match in BASE64_RUN.finditer(layer.data):
-        run = match[0].rstrip(b"=").translate(bytes.maketrans(b"-_", b"+/"))
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        try:
-            data = base64.b64decode(run + b"=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        if data.startswith(COMPRESSED) or _is_text(data):
-            byte = np.arange(len(data))
-            first = match.start() + byte * 8 // 6
-            last = match.start() + (byte * 8 + 7) // 6
-            yield Layer(data, layer.starts[first], layer.ends[last])
+        run = match[0].translate(STANDARD)
+        for skipped in range(4):
+            part = run[skipped : len(run) - ((len(run) - skipped) % 4 == 1)]
+            data = base64.b64decode(part + b"=" * (-len(part) % 4))
+            if _may_hold(data):
+                bit = np.arange(len(data)) * 8
+                first = match.start() + skipped + bit // 6
+                last = match.start() + skipped + (bit + 7) // 6
+                yield Layer(data, layer.starts[first], layer.ends[last])
 
 
 def _decompressed(layer: Layer) -> Iterator[Layer | None]:
-    """The expanded stream, or None where it exceeds the largest layer."""
-    if not layer.data.startswith(COMPRESSED):
-        return
-    unpacker = zlib.decompressobj(47)
-    try:
-        data = unpacker.decompress(layer.data, MAX_LAYER_BYTES)
-    except zlib.error:
-        return
-    if unpacker.unconsumed_tail:
-        yield None
-    elif data:
-        start, end = layer.span(0, len(layer.data))
-        yield Layer(data, np.full(len(data), start), np.full(len(data), end))
+    """Each expanded stream, or None where it exceeds the largest layer."""
+    at = 0
+    while match := COMPRESSED.search(layer.data, at):
+        begin, at = match.start(), match.start() + 1
+        unpacker = zlib.decompressobj(47)
+        try:
+            data = unpacker.decompress(memoryview(layer.data)[begin:], MAX_LAYER_BYTES)
+        except zlib.error:
+            continue
+        if unpacker.eof:
+            at = len(layer.data) - len(unpacker.unused_data)
+        if unpacker.unconsumed_tail:
+            yield None
+        elif data:
+            start, end = layer.span(begin, at if unpacker.eof else len(layer.data))
+            yield Layer(data, np.full(len(data), start), np.full(len(data), end))
 
 
 def _unwrap(layer: Layer) -> Iterator[Layer | None]:
