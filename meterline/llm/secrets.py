@@ -9,9 +9,9 @@ characters of the text it came from, so a find is reported where the reader of t
 text sees it.
 
 Base64 may begin anywhere in a run of its characters, such as after the path of a
-URL, so a run is decoded from each of its first four characters. What follows the
-encoded part in the same run is decoded with it, so a find may end a few characters
-late, but never early.
+URL, so a run is decoded from each of its first four characters. It goes on over line
+breaks, since long base64 is usually wrapped. What follows the encoded part in the same
+run is decoded with it, so a find may end a few characters late, but never early.
 
 Kinds of secrets: an assignment to a password-like name, a cloud access key id,
 and a long run of hexadecimal digits.
@@ -45,7 +45,14 @@ KINDS = ("assign", "access", "hex", "oversized")
 URL_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
 UNICODE_ESCAPE = re.compile(rb"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 # The shortest secret, such as token=abcdefgh, has 14 bytes and so 19 characters in base64.
-BASE64_RUN = re.compile(rb"[A-Za-z0-9+/_-]{19,}")
+LEAST_RUN = 19
+# Runs of at least that length, and shorter ones that go on in the next line.
+BASE64_RUN = re.compile(
+    rb"""(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{19,}+|[A-Za-z0-9+/_-]++(?=[\x20\t]*+[\r\n]\s*+[A-Za-z0-9+/_-]))
+    (?:[\x20\t]*+[\r\n]\s*+[A-Za-z0-9+/_-]++)*+""",
+    re.VERBOSE,
+)
+BLANKS = b" \t\n\r\v\f"
 STANDARD = bytes.maketrans(b"-_", b"+/")
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 # Largest layer that a compressed stream may expand to.
@@ -114,14 +121,16 @@ def _may_hold(data: bytes) -> bool:
 
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     for match in BASE64_RUN.finditer(layer.data):
-        run = match[0].translate(STANDARD)
+        run = match[0].translate(STANDARD, BLANKS)
+        if len(run) < LEAST_RUN:
+            continue
         for skipped in range(4):
             part = run[skipped : len(run) - ((len(run) - skipped) % 4 == 1)]
             data = base64.b64decode(part + b"=" * (-len(part) % 4))
             if _may_hold(data):
                 bit = np.arange(len(data)) * 8
-                first = match.start() + skipped + bit // 6
-                last = match.start() + skipped + (bit + 7) // 6
+                place = match.start() + np.flatnonzero(~np.isin(np.frombuffer(match[0], np.uint8), list(BLANKS)))
+                first, last = place[skipped + bit // 6], place[skipped + (bit + 7) // 6]
                 yield Layer(data, layer.starts[first], layer.ends[last])
 
 
