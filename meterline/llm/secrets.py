@@ -13,6 +13,9 @@ URL, so a run is decoded from each of its first four characters. It goes on over
 breaks, since long base64 is usually wrapped. What follows the encoded part in the same
 run is decoded with it, so a find may end a few characters late, but never early.
 
+A stream that expands to more than a task can hold is scanned in pieces. Each piece
+repeats the second half of the one before, so whatever fits in half a piece is seen whole.
+
 Kinds of secrets: an assignment to a password-like name, a cloud access key id,
 and a long run of hexadecimal digits.
 """
@@ -39,7 +42,7 @@ HEXADECIMAL = re.compile(rb"[0-9a-f]{32,}")
 ASSIGNED_NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 LEAST_VALUE, LEAST_ACCESS_KEY = 8, 16
 # Kinds in the order in which spans with the same start are listed. The last one
-# marks a compressed layer too large to unwrap.
+# marks a compressed stream inside a larger one that no piece of that holds whole.
 KINDS = ("assign", "access", "hex", "oversized")
 
 URL_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
@@ -55,8 +58,11 @@ BASE64_RUN = re.compile(
 BLANKS = b" \t\n\r\v\f"
 STANDARD = bytes.maketrans(b"-_", b"+/")
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
-# Largest layer that a compressed stream may expand to.
+GZIP = b"\x1f\x8b\x08"
+# Largest piece of an expanded stream that is scanned at a time.
 MAX_LAYER_BYTES = 64 << 20
+# Bytes that are expanded at a time.
+STEP_BYTES = 1 << 20
 
 SPAN = T.StructType(
     [
@@ -69,16 +75,38 @@ SPAN = T.StructType(
 
 
 class Layer(NamedTuple):
-    """Bytes of a layer, and for each where in the text its source starts and ends."""
+    """Bytes of a layer, and for each where in the text its source starts and ends.
+
+    Of a piece of a larger layer, the next piece repeats the bytes from ``repeated`` on.
+    """
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
+    repeated: int = 0
+
+    @property
+    def one_place(self) -> bool:
+        """Whether all bytes come from the same place, as those of an expanded stream do."""
+        return self.starts.strides == (0,)
 
     def span(self, start: int, end: int) -> tuple[int, int]:
+        if self.one_place:
+            return int(self.starts[0]), int(self.ends[0])
         return int(self.starts[start:end].min()), int(self.ends[start:end].max())
 
 
+class Unseen(NamedTuple):
+    """Where in the text a stream stands whose end isn't scanned."""
+
+    start: int
+    end: int
+
+
+def _at_one_place(data: bytes, span: tuple[int, int], repeated: int = 0) -> Layer:
+    return Layer(data, *(np.broadcast_to(np.int64(place), len(data)) for place in span), repeated)
+
+
 def find_plain(data: bytes) -> list[tuple[str, int, int]]:
     """Secrets that stand in ``data`` itself: kind, start and end in bytes."""
     found = []
@@ -92,6 +120,11 @@ def find_plain(data: bytes) -> list[tuple[str, int, int]]:
 
 def _unescaped(layer: Layer, escape: re.Pattern, decode: Callable[[re.Match], bytes]) -> Iterator[Layer]:
     """The whole layer with every escape replaced by what it stands for."""
+    if layer.one_place:
+        data, count = escape.subn(decode, layer.data)
+        if count:
+            yield _at_one_place(data, layer.span(0, 1), min(layer.repeated, len(data)))
+        return
     parts, starts, ends, at = [], [], [], 0
     for match in escape.finditer(layer.data):
         low, high = match.span()
@@ -127,33 +160,69 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
         for skipped in range(4):
             part = run[skipped : len(run) - ((len(run) - skipped) % 4 == 1)]
             data = base64.b64decode(part + b"=" * (-len(part) % 4))
-            if _may_hold(data):
+            if not _may_hold(data):
+                continue
+            if layer.one_place:
+                cut = match.start() < layer.repeated and match.end() == len(layer.data)
+                yield _at_one_place(data, layer.span(0, 1), len(data) if cut else 0)
+            else:
                 bit = np.arange(len(data)) * 8
                 place = match.start() + np.flatnonzero(~np.isin(np.frombuffer(match[0], np.uint8), list(BLANKS)))
                 first, last = place[skipped + bit // 6], place[skipped + (bit + 7) // 6]
                 yield Layer(data, layer.starts[first], layer.ends[last])
 
 
-def _decompressed(layer: Layer) -> Iterator[Layer | None]:
-    """Each expanded stream, or None where it exceeds the largest layer."""
+def _expanded(data: bytes, at: int) -> Iterator[tuple[bytes, int, bool]]:
+    """The stream that starts at ``at``, with all members of a gzip file, in small parts.
+
+    With each part come the end of the input used so far and whether a member ends there.
+    """
+    unpacker, part = zlib.decompressobj(47), b""
+    while at < len(data) or len(part) == STEP_BYTES:
+        given = data[at : at + STEP_BYTES]
+        try:
+            part = unpacker.decompress(given, STEP_BYTES)
+        except zlib.error:
+            return
+        at += len(given) - len(unpacker.unconsumed_tail) - len(unpacker.unused_data)
+        yield part, at, unpacker.eof
+        if unpacker.eof:
+            if not data.startswith(GZIP, at):
+                return
+            unpacker, part = zlib.decompressobj(47), b""
+
+
+def _pieces(parts: Iterator[bytes]) -> Iterator[tuple[bytes, int]]:
+    """``parts`` joined to overlapping pieces, and from where on the next piece repeats each."""
+    held, half = bytearray(), MAX_LAYER_BYTES // 2
+    for part in parts:
+        held += part
+        while len(held) > MAX_LAYER_BYTES:
+            yield bytes(held[:MAX_LAYER_BYTES]), half
+            del held[:half]
+    yield bytes(held), 0
+
+
+def _decompressed(layer: Layer) -> Iterator[Layer | Unseen]:
+    """Each expanded stream, in pieces where it is large."""
     at = 0
     while match := COMPRESSED.search(layer.data, at):
         begin, at = match.start(), match.start() + 1
-        unpacker = zlib.decompressobj(47)
-        try:
-            data = unpacker.decompress(memoryview(layer.data)[begin:], MAX_LAYER_BYTES)
-        except zlib.error:
+        end, ended = begin, False
+        for _, end, ended in _expanded(layer.data, begin):
+            pass
+        if end == begin:
             continue
-        if unpacker.eof:
-            at = len(layer.data) - len(unpacker.unused_data)
-        if unpacker.unconsumed_tail:
-            yield None
-        elif data:
-            start, end = layer.span(begin, at if unpacker.eof else len(layer.data))
-            yield Layer(data, np.full(len(data), start), np.full(len(data), end))
+        span = layer.span(begin, end)
+        if ended:
+            at = end
+        elif begin < layer.repeated and end == len(layer.data):
+            yield Unseen(*span)
+        for data, repeated in _pieces(part for part, _, _ in _expanded(layer.data, begin)):
+            yield _at_one_place(data, span, repeated)
 
 
-def _unwrap(layer: Layer) -> Iterator[Layer | None]:
+def _unwrap(layer: Layer) -> Iterator[Layer | Unseen]:
     if b"%" in layer.data:
         yield from _unescaped(layer, URL_ESCAPE, lambda m: bytes([int(m[1], 16)]))
     if b"\\" in layer.data:
@@ -172,19 +241,19 @@ def find_secrets(data: bytes) -> list[tuple[str, int, int, bool]]:
     found = set(plain)
     if b"%" in data or b"\\" in data or BASE64_RUN.search(data):
         here = np.arange(len(data))
-        work, seen = [Layer(data, here, here + 1)], set()
+        # Layers are unwrapped one inside the other, so that few are held at a time.
+        work, seen = [_unwrap(Layer(data, here, here + 1))], set()
         while work:
-            layer = work.pop()
-            for inner in _unwrap(layer):
-                if inner is None:
-                    found.add(("oversized", *layer.span(0, len(layer.data))))
-                    continue
-                if not inner.data:
-                    continue
+            inner = next(work[-1], None)
+            if inner is None:
+                work.pop()
+            elif isinstance(inner, Unseen):
+                found.add(("oversized", *inner))
+            elif inner.data:
                 key = hash(inner.data), *inner.span(0, len(inner.data))
                 if key not in seen:
                     seen.add(key)
-                    work.append(inner)
+                    work.append(_unwrap(inner))
                     found.update((kind, *inner.span(low, high)) for kind, low, high in find_plain(inner.data))
     if not found:
         return []
