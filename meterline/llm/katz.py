@@ -1,26 +1,27 @@
-"""A Katz backoff bigram model, trained on and applied to whole document tables.
+"""A Katz backoff model of word n-grams, trained on and applied to whole document tables.
 
-The probability of a word after another is its Good-Turing discounted count where
-the pair was seen in training, and otherwise the backoff weight of the first word
-times the unigram probability of the second:
+The probability of a word after the words h is its Good-Turing discounted count where
+it was seen after them in training, and otherwise the backoff weight of h times its
+probability after h without the first word, and so on down to single words:
 
     P(w | h) = d(c(h w)) * c(h w) / (c(h) + 1/2)          if c(h w) > 0
-             = a(h) * P(w)                                 otherwise
+             = a(h) * P(w | h without its first word)      otherwise
 
-``a(h)`` is the mass that discounts leave over, divided by the unigram mass of
-the words not seen after ``h``, both summed over the whole table, so that the
-probabilities after every ``h`` add up to one exactly. The half keeps some mass
-free even after words whose pairs are all too frequent to be discounted. Unigrams
+``a(h)`` is the mass that discounts leave over, divided by the mass that the shorter
+context gives to words not seen after ``h``, both summed over the whole table, so that
+the probabilities after every ``h`` add up to one exactly. The half keeps some mass
+free even after words whose n-grams are all too frequent to be discounted. Single words
 are discounted likewise, and the rest is the probability of an unknown word.
 
-A text is its words in lower case (A-Z alone) and one end, after a start that is
-no token itself. Counts, pairs and weights live in tables partitioned by block
+A text is its words in lower case (A-Z alone) and one end, after starts that are
+no tokens themselves. Counts and weights live in tables partitioned by block
 (see ``exchange``); nothing but a few counts of counts reaches the caller.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,10 @@ from meterline.llm.runs import distinct, mix, words
 DISCOUNTED = 5
 HALF = 0.5
 START, END = np.uint64(0x5354415254 << 8), np.uint64(0x454E44 << 8)
-PAIR = np.uint64(1)
+# Words in the longest n-grams, if not told otherwise.
+ORDER = 3
+# The lowest bits of a key hold the number of words before the last one.
+LENGTH = np.uint64(7)
 # An answer holds a count, and in its lowest bit whether this block answers for the key.
 COUNT, ANSWER, SUMS = np.dtype("<u4"), np.dtype("<u8"), np.dtype("<f8")
 
@@ -45,24 +49,37 @@ COUNT, ANSWER, SUMS = np.dtype("<u4"), np.dtype("<u8"), np.dtype("<f8")
 class Tokens(NamedTuple):
     """All tokens of a block by position among the block's ascending distinct ``keys``.
 
-    ``word`` and ``before`` are a token and the word before it, ``pair`` both
-    together. The tokens of row i are ``bounds[i]`` to ``bounds[i + 1]``.
+    ``grams[k]`` are a token and the k words before it, ``before[k]`` the k + 1 words
+    before a token. The tokens of row i are ``bounds[i]`` to ``bounds[i + 1]``.
     """
 
     keys: np.ndarray
-    word: np.ndarray
-    before: np.ndarray
-    pair: np.ndarray
+    grams: list[np.ndarray]
+    before: list[np.ndarray]
     bounds: np.ndarray
 
 
-def tokens_of(block: Block) -> Tokens:
+def _joined(before: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
+    """Keys of n-grams with ``length`` words before the last one."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & ~LENGTH | np.uint64(length)
+
+
+def _starts(order: int) -> np.ndarray:
+    """Keys of the contexts before a text: one start, two starts and so on."""
+    starts = [np.array([START])]
+    for length in range(1, order - 1):
+        starts.append(_joined(starts[-1], starts[0], length))
+    return np.concatenate(starts)
+
+
+def tokens_of(block: Block, order: int) -> Tokens:
     found, sizes = [], []
     for texts in block.texts:
         runs = words(texts)
-        found.append(np.insert(runs.hashes & ~PAIR, runs.bounds[1:], END))
+        found.append(np.insert(runs.hashes & ~LENGTH, runs.bounds[1:], END))
         sizes.append(np.diff(runs.bounds) + 1)
-    word = np.concatenate(found)
+    together = [np.concatenate(found)]
+    del found
     bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
     def shifted(values: np.ndarray, start: int | np.uint64) -> np.ndarray:
@@ -71,30 +88,37 @@ def tokens_of(block: Block) -> Tokens:
         before[bounds[:-1]] = start
         return before
 
-    pair = mix(shifted(word, START) * np.uint64(0x9E3779B97F4A7C15) + word) | PAIR
-    count = len(word)
-    together = np.concatenate([word, pair, [START]])
-    del word, pair
+    starts, count = _starts(order), len(together[0])
+    for length in range(1, order):
+        together.append(_joined(shifted(together[-1], starts[length - 1]), together[0], length))
+    together = np.concatenate([*together, starts])
     keys, index = distinct(together)
-    return Tokens(keys, index[:count], shifted(index[:count], index[-1]), index[count:-1], bounds)
+    del together
+    grams = [index[k * count : (k + 1) * count] for k in range(order)]
+    before = [shifted(gram, start) for gram, start in zip(grams[:-1], index[order * count :], strict=True)]
+    return Tokens(keys, grams, before, bounds)
 
 
 def _counted(tokens: Tokens, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct words, pairs and the start of a block, with their training counts."""
+    """Distinct n-grams and starts of a block, with their training counts."""
     weight = np.repeat(training, np.diff(tokens.bounds))
-    counts = sum(np.bincount(index, weight, len(tokens.keys)) for index in (tokens.word, tokens.pair))
-    counts[np.searchsorted(tokens.keys, START)] = training.sum()
+    counts = np.zeros(len(tokens.keys))
+    for gram in tokens.grams:
+        counts += np.bincount(gram, weight, len(counts))
+    counts[np.searchsorted(tokens.keys, _starts(len(tokens.grams)))] = training.sum()
     return tokens.keys, counts.astype(COUNT)
 
 
-def _total_counts(keys: np.ndarray, index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _total_counts(
+    order: int, keys: np.ndarray, index: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     counts = np.bincount(index, values, len(keys)).astype(np.int64)
     owner = np.zeros(len(index), np.int64)
     owner[np.unique(index, return_index=True)[1]] = 1
-    is_pair = (keys & PAIR) == PAIR
+    counted = (counts > 0) & ~np.isin(keys, _starts(order))
     counters = []
-    for own in (is_pair, ~is_pair & (keys != START)):
-        seen = counts[own & (counts > 0)]
+    for length in range(order):
+        seen = counts[counted & ((keys & LENGTH) == length)]
         small = np.bincount(seen[seen <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
         counters += [len(seen), seen.sum(), *small[1:]]
     return (counts[index] << 1 | owner).astype(ANSWER), np.array(counters, float)
@@ -116,27 +140,28 @@ def discounts(counts_of_counts: list[float]) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """What holds for the whole table: sizes and discounts of words and pairs."""
+    """What holds for the whole table: sizes, and discounts of n-grams of each length."""
 
     tokens: float
     vocabulary: float
-    word_factors: np.ndarray
-    pair_factors: np.ndarray
+    factors: list[np.ndarray]
     unknown: float
 
-    def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        kept = self.word_factors[np.minimum(counts, DISCOUNTED + 1)] * counts / (self.tokens + HALF)
-        return np.where(counts > 0, kept, self.unknown)
+    def mass(self, length: int, counts: np.ndarray) -> np.ndarray:
+        """Discounted counts of n-grams with ``length`` words before the last one."""
+        return self.factors[length][np.minimum(counts, DISCOUNTED + 1)] * counts
 
-    def pair_mass(self, counts: np.ndarray) -> np.ndarray:
-        return self.pair_factors[np.minimum(counts, DISCOUNTED + 1)] * counts
+    def word_probability(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts > 0, self.mass(0, counts) / (self.tokens + HALF), self.unknown)
 
 
 def _model(counters: list[float]) -> Model:
-    pair, word = counters[: DISCOUNTED + 3], counters[DISCOUNTED + 3 :]
-    factors = discounts(word[2:])
-    lost = sum(n * r * (1 - factors[r]) for r, n in enumerate(word[2 : DISCOUNTED + 2], 1))
-    return Model(word[1], word[0], factors, discounts(pair[2:]), (lost + HALF) / (word[1] + HALF))
+    width = DISCOUNTED + 3
+    lengths = [counters[k : k + width] for k in range(0, len(counters), width)]
+    factors = [discounts(length[2:]) for length in lengths]
+    vocabulary, tokens, *word = lengths[0]
+    lost = sum(n * r * (1 - factors[0][r]) for r, n in enumerate(word[:DISCOUNTED], 1))
+    return Model(tokens, vocabulary, factors, (lost + HALF) / (tokens + HALF))
 
 
 class Counts(NamedTuple):
@@ -156,19 +181,32 @@ def _look_up(tokens: Tokens, folder: str, block: str) -> Counts:
 def _contexts(tokens: Tokens) -> np.ndarray:
     """Flags of the keys that stand before another word."""
     flags = np.zeros(len(tokens.keys), bool)
-    flags[tokens.before] = True
+    for before in tokens.before:
+        flags[before] = True
     return flags
 
 
 def _left_over(tokens: Tokens, counts: Counts, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """For each word before another: discounted pair mass and unigram mass of pairs the block answers for."""
-    word, before = np.zeros(len(tokens.keys), np.int32), np.zeros(len(tokens.keys), np.int32)
-    word[tokens.pair], before[tokens.pair] = tokens.word, tokens.before
-    own = np.flatnonzero(counts.owned & (counts.count > 0) & ((tokens.keys & PAIR) == PAIR))
-    masses = model.pair_mass(counts.count[own]), model.word_probability(counts.count[word[own]])
-    flags = _contexts(tokens)
-    sums = [np.bincount(before[own], mass, len(flags))[flags] for mass in masses]
-    return tokens.keys[flags], np.stack(sums, axis=1)
+    """For each context, two sums over the words seen after it in n-grams that the block answers for.
+
+    They are the n-grams' discounted mass and the words' probabilities after the shorter context.
+    """
+    flags, count = _contexts(tokens), counts.count
+    sums = np.zeros((2, len(flags)))
+    for length in range(1, len(tokens.grams)):
+        place = np.full(len(flags), -1, np.int32)
+        place[tokens.grams[length]] = np.arange(len(tokens.grams[length]), dtype=np.int32)
+        own = np.flatnonzero(counts.owned & (count > 0) & (place >= 0))
+        at = place[own]
+        shorter = count[tokens.grams[length - 1][at]]
+        if length == 1:
+            chance = model.word_probability(shorter)
+        else:
+            chance = model.mass(length - 1, shorter) / (count[tokens.before[length - 2][at]] + HALF)
+        context = tokens.before[length - 1][at]
+        for total, mass in zip(sums, (model.mass(length, count[own]), chance), strict=True):
+            total += np.bincount(context, mass, len(flags))
+    return tokens.keys[flags], np.stack([total[flags] for total in sums], axis=1)
 
 
 def _total_sums(keys: np.ndarray, index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,15 +215,21 @@ def _total_sums(keys: np.ndarray, index: np.ndarray, values: np.ndarray) -> tupl
     return sums[index], np.zeros(1)
 
 
-def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(
+    docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", order: int = ORDER
+) -> DataFrame:
     """Train on the rows where ``training`` holds, then score every row of ``docs``.
 
+    ``order`` is the number of words in the longest n-grams, from 2 to 8.
+
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 of the add-one unigram
     probability) and ``score`` (log10 of the model's probability). An empty or
     null text is its end alone. Without training rows every token is unknown,
     with probability one.
     """
+    if not 2 <= order <= int(LENGTH) + 1:
+        raise ValueError(f"order must be from 2 to {int(LENGTH) + 1}, not {order}")
     folder = run_folder(docs.sparkSession, "katz")
     rows = placed(docs, text, {"doc_id": F.col(doc_id), "training": F.coalesce(training, F.lit(True))}, folder)
     spans = span_count(rows)
@@ -195,31 +239,33 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            yield send(block.name, *_counted(tokens_of(block), flags(block)), spans)
+            yield send(block.name, *_counted(tokens_of(block, order), flags(block)), spans)
 
-    counters = totals(rows.mapInArrow(count, SENT), _total_counts, COUNT, folder, "counts")
-    width = 2 * (DISCOUNTED + 3)
+    counters = totals(rows.mapInArrow(count, SENT), partial(_total_counts, order), COUNT, folder, "counts")
+    width = order * (DISCOUNTED + 3)
     sums = counters.agg(*(F.sum(F.col("counters")[k]) for k in range(width))).first()
     model = _model([x or 0.0 for x in sums])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            tokens = tokens_of(block)
+            tokens = tokens_of(block, order)
             yield send(block.name, *_left_over(tokens, _look_up(tokens, folder, block.name), model), spans)
 
     totals(rows.mapInArrow(weigh, SENT), _total_sums, SUMS, folder, "contexts")
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            tokens = tokens_of(block)
+            tokens = tokens_of(block, order)
             counts = _look_up(tokens, folder, block.name).count
             place = np.cumsum(_contexts(tokens)) - 1
             masses = answers(folder, "contexts", block.name, SUMS).reshape(-1, 2)
-            pair_mass, word_mass = masses[place[tokens.before]].T
-            word, pair, before = counts[tokens.word], counts[tokens.pair], counts[tokens.before]
-            after = before + HALF
-            backoff = np.where(before > 0, (1 - pair_mass / after) / (1 - word_mass), 1.0)
-            chance = np.where(pair > 0, model.pair_mass(pair) / after, backoff * model.word_probability(word))
+            word = counts[tokens.grams[0]]
+            chance = model.word_probability(word)
+            for length, context in enumerate(tokens.before, 1):
+                seen, after = counts[tokens.grams[length]], counts[context] + HALF
+                mass, shorter_mass = masses[place[context]].T
+                backoff = np.where(after > HALF, (1 - mass / after) / (1 - shorter_mass), 1.0)
+                chance = np.where(seen > 0, model.mass(length, seen) / after, backoff * chance)
             base = (word + 1) / (model.tokens + model.vocabulary + 1)
             starts = tokens.bounds[:-1]
             count = len(starts)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,47 +16,56 @@ def words(text: str | None) -> list:
     return [*(text or "").encode().lower().split(), None]
 
 
-def test_scores_match_a_direct_model_that_adds_up_to_one(docs, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_a_direct_model_that_adds_up_to_one(docs, monkeypatch, order):
     # Many key ranges, some without a key of some block.
     monkeypatch.setattr(exchange, "SPAN_BYTES", 50)
-    found = katz.score(docs, F.col("doc_id") % 3 != 0).collect()
+    found = katz.score(docs, F.col("doc_id") % 3 != 0, order=order).collect()
     rows = [(r.doc_id, words(r.text)) for r in docs.collect()]
     training = [tokens for doc_id, tokens in rows if doc_id is None or doc_id % 3]
-    single = Counter(word for tokens in training for word in tokens)
-    pairs = Counter(pair for tokens in training for pair in zip(["start", *tokens], tokens, strict=False))
-    before = Counter()
-    for (first, _), count in pairs.items():
-        before[first] += count
+
+    def grams(tokens: list, length: int) -> list[tuple]:
+        padded = ["start"] * (length - 1) + tokens
+        return [tuple(padded[k : k + length]) for k in range(len(tokens))]
+
+    counts = [Counter(gram for tokens in training for gram in grams(tokens, n)) for n in range(1, order + 1)]
+    single = Counter({word: count for (word,), count in counts[0].items()})
+    before, after = Counter(), defaultdict(list)
+    for level in counts[1:]:
+        for gram, count in level.items():
+            before[gram[:-1]] += count
+            after[gram[:-1]].append(gram[-1])
     size = sum(single.values())
-    factors = [
-        katz.discounts([sum(c == r for c in counts.values()) for r in range(1, 7)]) for counts in (single, pairs)
-    ]
+    factors = [katz.discounts([sum(c == r for c in level.values()) for r in range(1, 7)]) for level in counts]
 
-    def discounted(counts: Counter, key: object, which: int) -> float:
-        return factors[which][min(counts[key], 6)] * counts[key]
+    def discounted(gram: tuple) -> float:
+        count = counts[len(gram) - 1][gram]
+        return factors[len(gram) - 1][min(count, 6)] * count
 
-    unknown = 1 - sum(discounted(single, word, 0) for word in single) / (size + 0.5)
+    unknown = 1 - sum(discounted((word,)) for word in single) / (size + 0.5)
 
-    def alone(word: object) -> float:
-        return discounted(single, word, 0) / (size + 0.5) if single[word] else unknown
+    @cache
+    def weight(head: tuple) -> float:
+        left = 1 - sum(discounted((*head, word)) for word in after[head]) / (before[head] + 0.5)
+        return left / (1 - sum(chance((*head[1:], word)) for word in after[head]))
 
-    def chance(first: object, word: object) -> float:
-        if pairs[first, word]:
-            return discounted(pairs, (first, word), 1) / (before[first] + 0.5)
-        seen = [second for head, second in pairs if head == first]
-        if not seen:
-            return alone(word)
-        left = 1 - sum(discounted(pairs, (first, second), 1) for second in seen) / (before[first] + 0.5)
-        return left / (1 - sum(map(alone, seen))) * alone(word)
+    @cache
+    def chance(gram: tuple) -> float:
+        if len(gram) == 1:
+            return discounted(gram) / (size + 0.5) if counts[0][gram] else unknown
+        if counts[len(gram) - 1][gram]:
+            return discounted(gram) / (before[gram[:-1]] + 0.5)
+        return (weight(gram[:-1]) if before[gram[:-1]] else 1) * chance(gram[1:])
 
-    some = next(iter(single))
-    assert sum(chance(some, word) for word in single) + chance(some, "unknown") == pytest.approx(1)
+    for head in list(counts[order - 2])[:3]:
+        if head[-1] is not None:
+            assert sum(chance((*head, word)) for word in [*single, "unknown"]) == pytest.approx(1)
     expected = [
         (
             len(tokens),
             sum(single[word] > 0 for word in tokens),
             sum(math.log10((single[word] + 1) / (size + len(single) + 1)) for word in tokens),
-            sum(math.log10(chance(a, b)) for a, b in zip(["start", *tokens], tokens, strict=False)),
+            sum(math.log10(chance(gram)) for gram in grams(tokens, order)),
         )
         for _, tokens in rows
         if len(tokens) < 1000
