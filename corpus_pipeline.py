@@ -30,8 +30,12 @@ def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that no fixed or learned rule rejects."""
-    judged = quality_rules.apply_rules(docs, read_table(spark, folder, "labels"))
+    """Documents that no fixed or learned rule rejects.
+
+    Rules are learned from all labelled documents of the folder, since few bad ones are left in ``docs``.
+    """
+    everything = read_table(spark, folder, "documents")
+    judged = quality_rules.apply_rules(docs, read_table(spark, folder, "labels"), examples=everything)
     return _only(docs, judged.filter("kept").select("row_key"))
 
 

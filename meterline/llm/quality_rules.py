@@ -136,8 +136,17 @@ def fails_base(
     )
 
 
-def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Learn rules from the labelled rows of ``docs`` and apply them to every row.
+def apply_rules(
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    examples: DataFrame | None = None,
+) -> DataFrame:
+    """Learn rules from the labelled rows of ``examples`` and apply them to every row of ``docs``.
+
+    ``examples`` has the columns of ``docs``, which it is by default. Give the whole
+    table where ``docs`` is a choice that leaves out most bad documents.
 
     ``labels`` has the id column and ``quality`` (1 good, 0 bad). Returns
     ``doc_id``, ``row_key`` (hash of id and text), the ``COUNTS`` of the text,
@@ -149,8 +158,13 @@ def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     counted = stored(with_counts(docs, columns, text), run_folder(docs.sparkSession, "rules"), "counts")
     known = labels.select(F.col(doc_id).alias("doc_id"), "quality").filter("quality in (0, 1)").distinct()
     names = list(shares())
+    if examples is None:
+        learned_from = counted
+    else:
+        labelled = examples.join(known.select(F.col("doc_id").alias(doc_id)), doc_id, "left_semi")
+        learned_from = with_counts(labelled, columns, text)
     sample = (
-        counted.filter(~fails_base())
+        learned_from.filter(~fails_base())
         .join(known, "doc_id")
         .select("quality", *(share.alias(name) for name, share in shares().items()), "row_key")
         .orderBy(F.xxhash64("row_key"), "row_key", "quality")
