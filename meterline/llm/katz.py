@@ -42,7 +42,9 @@ START, END = np.uint64(0x5354415254 << 8), np.uint64(0x454E44 << 8)
 ORDER = 3
 # The lowest bits of a key hold the number of words before the last one.
 LENGTH = np.uint64(7)
-# An answer holds a count, and in its lowest bit whether this block answers for the key.
+# A block sends training counts, and in their lowest bit whether the key also occurs outside
+# training. An answer holds the total of both, and in its lowest bit whether this block answers
+# for the key.
 COUNT, ANSWER, SUMS = np.dtype("<u4"), np.dtype("<u8"), np.dtype("<f8")
 
 
@@ -105,14 +107,20 @@ def _counted(tokens: Tokens, training: np.ndarray) -> tuple[np.ndarray, np.ndarr
     counts = np.zeros(len(tokens.keys))
     for gram in tokens.grams:
         counts += np.bincount(gram, weight, len(counts))
-    counts[np.searchsorted(tokens.keys, _starts(len(tokens.grams)))] = training.sum()
-    return tokens.keys, counts.astype(COUNT)
+    outside = np.zeros(len(counts), bool)
+    for gram in tokens.grams:
+        outside[gram[weight == 0]] = True
+    starts = np.searchsorted(tokens.keys, _starts(len(tokens.grams)))
+    counts[starts], outside[starts] = training.sum(), not training.all()
+    return tokens.keys, counts.astype(COUNT) << COUNT.type(1) | outside
 
 
 def _total_counts(
     order: int, keys: np.ndarray, index: np.ndarray, values: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.bincount(index, values, len(keys)).astype(np.int64)
+    counts = np.bincount(index, values >> 1, len(keys)).astype(np.int64)
+    outside = np.zeros(len(keys), np.int64)
+    outside[index[(values & 1) == 1]] = 1
     owner = np.zeros(len(index), np.int64)
     owner[np.unique(index, return_index=True)[1]] = 1
     counted = (counts > 0) & ~np.isin(keys, _starts(order))
@@ -121,7 +129,7 @@ def _total_counts(
         seen = counts[counted & ((keys & LENGTH) == length)]
         small = np.bincount(seen[seen <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
         counters += [len(seen), seen.sum(), *small[1:]]
-    return (counts[index] << 1 | owner).astype(ANSWER), np.array(counters, float)
+    return ((counts << 1 | outside)[index] << 1 | owner).astype(ANSWER), np.array(counters, float)
 
 
 def discounts(counts_of_counts: list[float]) -> np.ndarray:
@@ -165,9 +173,10 @@ def _model(counters: list[float]) -> Model:
 
 
 class Counts(NamedTuple):
-    """Training counts of a block's keys, and for which of them this block answers."""
+    """Training counts of a block's keys, which occur outside training, and for which this block answers."""
 
     count: np.ndarray
+    outside: np.ndarray
     owned: np.ndarray
 
 
@@ -175,15 +184,18 @@ def _look_up(tokens: Tokens, folder: str, block: str) -> Counts:
     found = answers(folder, "counts", block, ANSWER)
     if len(found) != len(tokens.keys):
         raise RuntimeError("the documents were read in other blocks than before; keep files and settings unchanged")
-    return Counts((found >> np.uint64(1)).astype(np.int64), (found & np.uint64(1)) == 1)
+    return Counts((found >> np.uint64(2)).astype(np.int64), (found & np.uint64(2)) > 0, (found & np.uint64(1)) > 0)
+
 
+def _contexts(tokens: Tokens, counts: Counts) -> np.ndarray:
+    """Flags of the keys that stand before another word and whose backoff weight may be needed.
 
-def _contexts(tokens: Tokens) -> np.ndarray:
-    """Flags of the keys that stand before another word."""
+    Training texts hold no unseen n-gram, so only contexts that occur outside them are.
+    """
     flags = np.zeros(len(tokens.keys), bool)
     for before in tokens.before:
         flags[before] = True
-    return flags
+    return flags & counts.outside
 
 
 def _left_over(tokens: Tokens, counts: Counts, model: Model) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +203,7 @@ def _left_over(tokens: Tokens, counts: Counts, model: Model) -> tuple[np.ndarray
 
     They are the n-grams' discounted mass and the words' probabilities after the shorter context.
     """
-    flags, count = _contexts(tokens), counts.count
+    flags, count = _contexts(tokens, counts), counts.count
     sums = np.zeros((2, len(flags)))
     for length in range(1, len(tokens.grams)):
         place = np.full(len(flags), -1, np.int32)
@@ -256,14 +268,16 @@ def score(
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             tokens = tokens_of(block, order)
-            counts = _look_up(tokens, folder, block.name).count
-            place = np.cumsum(_contexts(tokens)) - 1
-            masses = answers(folder, "contexts", block.name, SUMS).reshape(-1, 2)
+            found = _look_up(tokens, folder, block.name)
+            counts, needed = found.count, _contexts(tokens, found)
+            masses = np.zeros((len(needed), 2))
+            if needed.any():
+                masses[needed] = answers(folder, "contexts", block.name, SUMS).reshape(-1, 2)
             word = counts[tokens.grams[0]]
             chance = model.word_probability(word)
             for length, context in enumerate(tokens.before, 1):
                 seen, after = counts[tokens.grams[length]], counts[context] + HALF
-                mass, shorter_mass = masses[place[context]].T
+                mass, shorter_mass = masses[context].T
                 backoff = np.where(after > HALF, (1 - mass / after) / (1 - shorter_mass), 1.0)
                 chance = np.where(seen > 0, model.mass(length, seen) / after, backoff * chance)
             base = (word + 1) / (model.tokens + model.vocabulary + 1)
