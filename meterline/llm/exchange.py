@@ -2,7 +2,7 @@
 
 Statistics such as word counts have too many keys to broadcast, and joining them
 to every occurrence would shuffle the whole corpus several times. Here a scan
-task first reduces a block of some 6 MB of text to its distinct keys. Only these
+task first reduces a block of some 4 MB of text to its distinct keys. Only these
 are shuffled, to tasks that each total one range of keys. The totals return as a
 table partitioned by block, from which the next scan reads its block's part.
 
@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from meterline.llm.components import stored
 from meterline.llm.runs import Texts, distinct, texts_of
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 # Text whose keys one range totals, about.
-SPAN_BYTES = 16 << 20
+SPAN_BYTES = 8 << 20
 ROWS_AT_A_TIME = 256
 SENT = "block string, span int, keys binary, values binary"
 
