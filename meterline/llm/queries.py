@@ -20,6 +20,7 @@ from meterline.llm import (
     byte_bpe,
     fingerprints,
     katz,
+    merge_queue_bpe,
     neighbours,
     ngram_join,
     packing,
@@ -37,6 +38,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def tokenizer_file() -> str:
+    """The same vocabulary as a file of the tokenizers library."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(configure(spark), folder, "documents")
 
@@ -70,6 +76,17 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merge_queue_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document by the merge queue and the text they decode to, as digests."""
+    coded = merge_queue_bpe.encode_and_decode(_documents(spark, folder), tokenizer_file())
+    return coded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each line of each document, from one encoding of the whole text."""
     return token_counts.line_token_counts(_documents(spark, folder), rank_file())
