@@ -39,6 +39,8 @@ _RAW_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in DECLARED_TIME_FIELDS + DECLARED_ID_FIELDS]
 )
 
+_OUTER_SCHEMA = T.StructType([T.StructField("record", _RAW_SCHEMA), T.StructField("mark", T.StringType())])
+
 DECODED_COLUMNS = ("msg_partition", "msg_offset", *DECLARED_TIME_FIELDS, *DECLARED_ID_FIELDS)
 
 
@@ -63,13 +65,15 @@ def encode_trip_messages(trips: DataFrame, topic: str = TRIP_TOPIC) -> DataFrame
 def _one_object(text: Column) -> Column:
     """The declared fields of ``text`` if it is one whole JSON object, else NULL.
 
-    Spark's parser stops after the first object. Read as the only element of an
-    array, an object with anything behind it is an error.
+    Spark's parser stops after the first object. The text is therefore read as
+    the first field of an object whose second field is the text's own hash. Text
+    behind the first object breaks the outer one or keeps its hash from being read.
     """
+    mark = F.xxhash64(text).cast("string")
+    outer = F.concat(F.lit('{"record": '), text, F.lit(', "mark": "'), mark, F.lit('"}'))
     options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_RAW_SCHEMA), options)
-    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(parsed) == 1)
-    return F.when(whole, parsed[0])
+    parsed = F.from_json(F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), outer), _OUTER_SCHEMA, options)
+    return F.struct(parsed.alias("parsed"), mark.alias("mark"))
 
 
 def decode_trip_messages(records: DataFrame) -> DataFrame:
@@ -81,19 +85,15 @@ def decode_trip_messages(records: DataFrame) -> DataFrame:
     and any text in other fields are ignored.
     """
     text = F.col("value").cast("string")
-    staged = records.withColumns({"value_text": text, "_json": _one_object(text)})
-    typed = {f: F.try_to_timestamp(F.col(f"_json.{f}"), F.lit(MESSAGE_TIME_FORMAT)) for f in DECLARED_TIME_FIELDS}
-    typed.update({f: F.col(f"_json.{f}").try_cast("int") for f in DECLARED_ID_FIELDS})
-    fields_parse = F.lit(True)
+    # A generated column is computed once, however many expressions use it later.
+    staged = records.withColumn("value_text", text).select("*", F.explode(F.array(_one_object(text))).alias("_read"))
+    field = {f: F.col(f"_read.parsed.record.{f}") for f in DECLARED_TIME_FIELDS + DECLARED_ID_FIELDS}
+    typed = {f: F.try_to_timestamp(field[f], F.lit(MESSAGE_TIME_FORMAT)) for f in DECLARED_TIME_FIELDS}
+    typed.update({f: field[f].try_cast("int") for f in DECLARED_ID_FIELDS})
+    decoded = (F.col("_read.parsed.mark") == F.col("_read.mark")) & F.is_valid_utf8(F.col("value_text"))
     for f, value in typed.items():
-        fields_parse = fields_parse & (F.col(f"_json.{f}").isNull() | value.isNotNull())
-    decoded = (
-        F.col("value").isNotNull()
-        & F.is_valid_utf8(F.col("value_text"))
-        & F.col("_json").isNotNull()
-        & fields_parse
-    )
-    return staged.withColumns({**typed, "decoded": F.coalesce(decoded, F.lit(False))}).drop("_json")
+        decoded = decoded & (field[f].isNull() | value.isNotNull())
+    return staged.withColumns({**typed, "decoded": F.coalesce(decoded, F.lit(False))}).drop("_read")
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
