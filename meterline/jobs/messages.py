@@ -61,6 +61,18 @@ def approx_busiest_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return topic.busiest_pairs(_decoded(spark, folder))
 
 
+def session_gaps_per_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of the seconds between consecutive dropoffs of each location pair."""
+    configure(spark)
+    return topic.session_gaps(_decoded(spark, folder))
+
+
+def topic_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Received, undecodable, redelivered and late records per topic partition and day."""
+    configure(spark)
+    return topic.delivery_report(codec.decode_trip_messages(read_table(spark, folder, "trip_messages")))
+
+
 def publish_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every raw green trip to the trip topic; return the published records."""
     configure(spark)

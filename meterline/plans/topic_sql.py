@@ -108,3 +108,32 @@ QUARANTINED_TRIP_MESSAGES_SQL = f"""WITH decoded AS ({DECODE_TRIP_MESSAGES_SQL})
 SELECT m.msg_partition, m.msg_offset, m.value
 FROM trip_messages m
 ANTI JOIN decoded d ON m.msg_partition = d.msg_partition AND m.msg_offset = d.msg_offset"""
+
+SESSION_GAPS_PER_PAIR_SQL = f"""WITH decoded AS ({DECODE_TRIP_MESSAGES_SQL}),
+gaps AS (
+    SELECT PULocationID, DOLocationID,
+           epoch(lpep_dropoff_datetime) - epoch(lag(lpep_dropoff_datetime) OVER (
+               PARTITION BY PULocationID, DOLocationID ORDER BY lpep_dropoff_datetime)) AS gap
+    FROM decoded WHERE lpep_dropoff_datetime IS NOT NULL)
+SELECT PULocationID, DOLocationID, count(gap) AS gaps, min(gap) AS min_gap,
+       quantile_cont(gap, 0.5) AS p50, quantile_cont(gap, 0.9) AS p90,
+       quantile_cont(gap, 0.95) AS p95, quantile_cont(gap, 0.97) AS p97,
+       max(gap) AS max_gap, count(*) FILTER (gap > 300) AS gaps_over_300
+FROM gaps GROUP BY PULocationID, DOLocationID"""
+
+TOPIC_DELIVERY_REPORT_SQL = f"""WITH good AS ({DECODE_TRIP_MESSAGES_SQL}),
+records AS (
+    SELECT m.msg_partition, m.msg_offset, CAST(m.publish_ts AT TIME ZONE 'UTC' AS DATE) AS publish_day, m.value,
+           g.msg_offset IS NOT NULL AS decoded, epoch(g.lpep_dropoff_datetime) AS dropoff
+    FROM trip_messages m
+    LEFT JOIN good g ON m.msg_partition = g.msg_partition AND m.msg_offset = g.msg_offset),
+compared AS (
+    SELECT *, decoded AND row_number() OVER (
+                  PARTITION BY msg_partition, decoded, value ORDER BY msg_offset) > 1 AS redelivered,
+           COALESCE(greatest(0, max(dropoff) OVER (
+               PARTITION BY msg_partition ORDER BY msg_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - dropoff), 0) AS lag
+    FROM records)
+SELECT msg_partition, publish_day, count(*) AS records, count(*) FILTER (NOT decoded) AS undecodable,
+       count(*) FILTER (redelivered) AS redelivered, count(*) FILTER (lag > 5) AS lag_over_5, max(lag) AS max_lag
+FROM compared GROUP BY msg_partition, publish_day"""
