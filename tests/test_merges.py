@@ -40,11 +40,9 @@ def test_yellow_ties_split_over_batches_keep_the_staged_survivor(spark, small, s
     whole = stage_yellow_trips(spark.createDataFrame(rows, yellow.schema)).first()
     for order in ((0, 1, 2), (2, 1, 0)):
         path = os.path.join(scratch, f"ties-{uuid.uuid4().hex[:8]}")
-        for version, i in enumerate(order):
-            incremental.merge_trip_batch(green.limit(0), spark.createDataFrame([rows[i]], yellow.schema), path, version)
-        merged = incremental.read_keyed(
-            spark, path, list(incremental.FACT_KEY), incremental.survivor_preference()
-        ).select(*whole.asDict())
+        for i in order:
+            incremental.merge_trip_batch(green.limit(0), spark.createDataFrame([rows[i]], yellow.schema), path)
+        merged = incremental.current_trips(spark, path).select(*whole.asDict())
         assert merged.collect() == [whole]
 
 
