@@ -59,3 +59,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
     files the same run made.
     """
     return f"{shared_folder(spark)}/meterline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def table_folder(spark: SparkSession, label: str) -> str:
+    """The folder that belongs to the job called ``label``, the same for every run.
+
+    A job that replaces its output in place keeps it here.
+    """
+    return f"{shared_folder(spark)}/meterline/tables/{label}"

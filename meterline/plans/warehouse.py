@@ -1,15 +1,13 @@
-"""Ordered warehouse builds: write each model after its inputs, check, and stop on errors.
-
-A build writes the staging tables first, runs their checks, then writes the
-models built on them. A check with status 'error' stops every model that
-depends on the checked table: those models are reported as skipped and
-nothing is written for them. Warnings are recorded and the build goes on.
-Each model is materialised once and read back by the models after it, so a
-fact shared by several marts is computed once.
-
-The result is a build log: one row per step with its kind, status, row count
-and location. The log is small metadata; the tables themselves never pass
-through the driver.
+"""Ordered warehouse builds: write each model after its inputs, check it, and stop on errors.
+
+Every model has one name and one folder below the warehouse's. A build replaces
+what an earlier one left there, once the new content is complete. The checks of a model
+run as soon as it is written. If one fails with severity 'error', the models
+that depend on the checked one are skipped, directly or through others, and keep the
+output of the build before. Warnings are recorded and the build goes on.
+
+The result has one row per model. Failures and severity of every check are stored
+beside the models as ``check_results``.
 """
 
 from __future__ import annotations
@@ -18,114 +16,98 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from meterline.plans import marts, shop, trip_checks, trips
-from meterline.sources.tables import materialize
+from meterline.sources.replace import replace_table, stored_table
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("step", T.IntegerType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("failures", T.LongType()),
-        T.StructField("location", T.StringType()),
-    ]
-)
+RESULT = "model string, status string, row_count long"
+CHECK_RESULTS = "model string, check_name string, failures long, severity string, status string"
 
 
 @dataclass
 class Build:
-    """Runs models and checks in order and keeps the log."""
+    """Runs models and checks in order; ``tables`` holds what can be built on."""
 
     spark: SparkSession
     folder: str
-    stop_on_error: bool = True
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-    failed: set[str] = field(default_factory=set)
-    log: list[tuple] = field(default_factory=list)
-
-    def model(self, name: str, build: Callable[..., DataFrame], *inputs: str) -> DataFrame | None:
-        """Write model ``name`` from the named input tables, unless an input failed a check."""
-        blocked = [i for i in inputs if i in self.failed]
-        if blocked and self.stop_on_error:
-            self.failed.add(name)
-            self.record(name, "model", "skipped", None, None, None)
-            return None
-        path = f"{self.folder}/{name}"
-        table = materialize(build(*[self.tables[i] for i in inputs]), path)
-        self.tables[name] = table
-        self.record(name, "model", "written", table.count(), None, path)
-        return table
-
-    def check(self, name: str, report: Callable[..., DataFrame], target: str, *inputs: str) -> None:
-        """Run a check report over ``target``; an 'error' status fails ``target``."""
-        if target in self.failed:
-            self.record(name, "check", "skipped", None, None, None)
-            return
-        rows = report(*[self.tables[i] for i in (target, *inputs)]).collect()
-        errors = [r for r in rows if r["status"] == "error"]
-        warns = [r for r in rows if r["status"] == "warn"]
-        status = "error" if errors else "warn" if warns else "pass"
-        if errors:
-            self.failed.add(target)
-        self.record(name, "check", status, None, sum(r["failures"] for r in rows), None)
-
-    def record(self, name: str, kind: str, status: str, row_count: int | None,
-               failures: int | None, location: str | None) -> None:
-        """Append one step to the build log."""
-        self.log.append((len(self.log) + 1, name, kind, status, row_count, failures, location))
+    tables: dict[str, DataFrame]
+    models: list[tuple[str, str, int | None]] = field(default_factory=list)
+    checks: list[tuple] = field(default_factory=list)
+
+    def _ready(self, name: str, inputs: tuple[str, ...]) -> bool:
+        failed = {model for model, *_, status in self.checks if status == "error"}
+        ready = all(i in self.tables and i not in failed for i in inputs)
+        if not ready:
+            self.models.append((name, "skipped", None))
+        return ready
+
+    def model(self, name: str, build: Callable[..., DataFrame], *inputs: str) -> None:
+        """Write model ``name`` from the named inputs."""
+        if self._ready(name, inputs):
+            path = f"{self.folder}/{name}"
+            count = replace_table(build(*(self.tables[i] for i in inputs)), path)
+            self.tables[name] = stored_table(self.spark, path)
+            self.models.append((name, "built", count))
+
+    def view(self, name: str, build: Callable[..., DataFrame], *inputs: str) -> None:
+        """Bind model ``name`` to a session view; nothing is stored."""
+        if self._ready(name, inputs):
+            view = build(*(self.tables[i] for i in inputs))
+            view.createOrReplaceTempView(name)
+            self.tables[name] = view
+            self.models.append((name, "built", view.count()))
+
+    def check(self, target: str, report: Callable[..., DataFrame], *inputs: str) -> None:
+        """Run a check report over the named inputs; an error concerns ``target``."""
+        if target in self.tables:
+            rows = report(*(self.tables[i] for i in inputs)).collect()
+            self.checks += [(target, r["check_name"], r["failures"], r["severity"], r["status"]) for r in rows]
 
     def result(self) -> DataFrame:
-        """The build log as a DataFrame, one row per step."""
-        return self.spark.createDataFrame(self.log, LOG_SCHEMA)
+        """One row per model; stores the results of the checks."""
+        replace_table(self.spark.createDataFrame(self.checks, CHECK_RESULTS), f"{self.folder}/check_results")
+        return self.spark.createDataFrame(self.models, RESULT)
 
 
-def build_taxi_warehouse(spark: SparkSession, raw: dict[str, DataFrame], folder: str,
-                         stop_on_error: bool = True,
-                         ranking_zones: tuple[str, ...] = marts.DEFAULT_RANKING_ZONES) -> DataFrame:
+def build_taxi_warehouse(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    folder: str,
+    ranking_zones: tuple[str, ...] = marts.DEFAULT_RANKING_ZONES,
+) -> DataFrame:
     """Staging, dimensions, facts and marts of the trip warehouse, with checks between them."""
-    b = Build(spark, folder, stop_on_error)
-    b.tables.update(raw)
-    b.model("stg_green_tripdata", trips.stage_green_trips, "green_tripdata")
-    b.model("stg_yellow_tripdata", trips.stage_yellow_trips, "yellow_tripdata")
-    b.model("stg_fhv_tripdata", trips.stage_fhv_trips, "fhv_tripdata")
-    b.model("dim_zones", trips.zone_dimension, "taxi_zones")
-    b.check("green_trip_checks", trip_checks.green_trip_checks, "stg_green_tripdata", "taxi_zones")
-    b.check("yellow_trip_checks", trip_checks.yellow_trip_checks, "stg_yellow_tripdata", "taxi_zones")
-    b.model("fact_trips", trips.trip_fact, "stg_green_tripdata", "stg_yellow_tripdata", "dim_zones")
-    b.model("dim_fhv_trips", trips.fhv_trip_fact, "stg_fhv_tripdata", "dim_zones")
-    b.model("dm_monthly_zone_revenue", marts.monthly_zone_revenue, "fact_trips")
-    b.check("revenue_mart_checks", trip_checks.revenue_mart_checks, "dm_monthly_zone_revenue")
-    b.model("stg_valid_tripdata", trips.valid_trips, "fact_trips")
-    b.model("fct_recent_taxi_trips", trips.recent_trips, "fact_trips")
-    b.model("fct_taxi_trips_quarterly_revenue", marts.quarterly_revenue_growth, "fact_trips")
-    b.model("fct_taxi_trips_monthly_fare_p95", marts.monthly_fare_percentiles,
-            "stg_green_tripdata", "stg_yellow_tripdata")
-    b.model("fct_fhv_monthly_zone_traveltime_p90",
-            lambda fact: marts.fhv_travel_time_ranking(fact, zones=ranking_zones), "dim_fhv_trips")
+    b = Build(spark, folder, dict(raw))
+    b.model("zone_dimension", trips.zone_dimension, "taxi_zones")
+    b.model("stage_green_trips", trips.stage_green_trips, "green_tripdata")
+    b.check("stage_green_trips", trip_checks.green_trip_checks, "stage_green_trips", "taxi_zones")
+    b.model("stage_yellow_trips", trips.stage_yellow_trips, "yellow_tripdata")
+    b.check("stage_yellow_trips", trip_checks.yellow_trip_checks, "stage_yellow_trips", "taxi_zones")
+    b.model("stage_fhv_trips", trips.stage_fhv_trips, "fhv_tripdata")
+    b.model("trip_fact", trips.trip_fact, "stage_green_trips", "stage_yellow_trips", "zone_dimension")
+    b.model("fhv_trip_fact", trips.fhv_trip_fact, "stage_fhv_trips", "zone_dimension")
+    b.model("valid_trips", trips.valid_trips, "trip_fact")
+    b.model("recent_trips", trips.recent_trips, "trip_fact")
+    b.model("monthly_zone_revenue", marts.monthly_zone_revenue, "trip_fact")
+    b.check("monthly_zone_revenue", trip_checks.revenue_mart_checks, "monthly_zone_revenue")
+    b.model("quarterly_revenue_growth", marts.quarterly_revenue_growth, "trip_fact")
+    b.model("monthly_fare_percentiles", marts.monthly_fare_percentiles, "stage_green_trips", "stage_yellow_trips")
+
+    def ranking(fact: DataFrame) -> DataFrame:
+        return marts.fhv_travel_time_ranking(fact, zones=ranking_zones)
+
+    b.model("fhv_travel_time_ranking", ranking, "fhv_trip_fact")
     return b.result()
 
 
-def build_shop_warehouse(spark: SparkSession, raw: dict[str, DataFrame], folder: str,
-                         stop_on_error: bool = True) -> DataFrame:
-    """Shop staging views, then the source checks, then the marts unless a check errs."""
-    b = Build(spark, folder, stop_on_error)
-    b.tables.update(raw)
-    for name, stage, source in (
-        ("stg_customers", shop.stage_customers, "shop_customers"),
-        ("stg_orders", shop.stage_orders, "shop_orders"),
-        ("stg_payments", shop.stage_payments, "shop_payments"),
-    ):
-        view = stage(raw[source])
-        view.createOrReplaceTempView(name)
-        b.tables[name] = view
-        b.record(name, "view", "created", None, None, None)
-    b.check("shop_source_checks", shop.shop_source_checks, "shop_customers", "shop_orders", "shop_payments")
-    if "shop_customers" in b.failed:
-        b.failed.update({"stg_customers", "stg_orders", "stg_payments"})
-    b.model("fct_orders", shop.order_fact, "stg_orders", "stg_payments")
-    b.model("dim_customers", shop.customer_dimension, "stg_customers", "stg_orders", "fct_orders")
+def build_shop_warehouse(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Shop staging views, then the source checks, then both marts unless a check errs."""
+    b = Build(spark, folder, dict(raw))
+    b.view("stage_shop_customers", shop.stage_customers, "shop_customers")
+    b.view("stage_shop_orders", shop.stage_orders, "shop_orders")
+    b.view("stage_shop_payments", shop.stage_payments, "shop_payments")
+    b.check("stage_shop_orders", shop.shop_source_checks, "shop_customers", "shop_orders", "shop_payments")
+    b.model("order_fact", shop.order_fact, "stage_shop_orders", "stage_shop_payments")
+    b.model(
+        "customer_dimension", shop.customer_dimension, "stage_shop_customers", "stage_shop_orders", "order_fact"
+    )
     return b.result()

@@ -1,14 +1,20 @@
-"""Warehouse builds and the published trip topic, over the sf0.01 tables."""
+"""Warehouse builds that replace their models in place, and the published trip topic."""
 
 from __future__ import annotations
 
+import glob
+import os
+import uuid
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.config import run_folder
-from meterline.jobs import builds, messages, shop, trips
-from meterline.plans import warehouse
+from meterline.jobs import messages
+from meterline.plans import marts, warehouse
 from meterline.sources.raw import SHOP_TABLES, TRIP_TABLES, read_table
+from meterline.sources.replace import stored_table
+from tests.compare import spark_rows
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -39,29 +45,50 @@ def test_published_messages_give_back_every_trip(spark, medium):
     assert decoded.exceptAll(source).count() == 0 and source.exceptAll(decoded).count() == 0
 
 
-def test_build_without_stopping_writes_every_mart(spark, medium):
-    raw = {name: read_table(spark, medium, name) for name in TRIP_TABLES}
-    log = warehouse.build_taxi_warehouse(
-        spark, raw, run_folder(spark, "build_test"), stop_on_error=False, ranking_zones=trips.RANKING_ZONES
-    ).collect()
-    status = {r["name"]: r["status"] for r in log}
-    assert status["green_trip_checks"] == "error"
-    assert all(status[n] == "written" for n in ("fact_trips", "dm_monthly_zone_revenue", "fct_fhv_monthly_zone_traveltime_p90"))
-    written = spark.read.parquet(next(r["location"] for r in log if r["name"] == "dm_monthly_zone_revenue"))
-    direct = trips.monthly_zone_revenue(spark, medium)
-    assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
-
-
-def test_build_stops_downstream_of_an_error(spark, medium):
-    status = {r["name"]: r["status"] for r in builds.taxi_warehouse_build(spark, medium).collect()}
-    assert status["fact_trips"] == "skipped" and status["dim_fhv_trips"] == "written"
-    shop_status = {r["name"]: r["status"] for r in builds.shop_warehouse_build(spark, medium).collect()}
-    assert shop_status["shop_source_checks"] == "error" and shop_status["dim_customers"] == "skipped"
-
-
-def test_shop_build_writes_marts_when_checks_may_fail(spark, medium):
-    raw = {name: read_table(spark, medium, name) for name in SHOP_TABLES}
-    log = warehouse.build_shop_warehouse(spark, raw, run_folder(spark, "shop_build_test"), stop_on_error=False)
-    rows = {r["name"]: r for r in log.collect()}
-    dim = spark.read.parquet(rows["dim_customers"]["location"])
-    assert dim.count() == rows["dim_customers"]["row_count"] == shop.stage_shop_customers(spark, medium).count()
+@pytest.fixture
+def place(scratch) -> str:
+    return os.path.join(scratch, f"warehouse-{uuid.uuid4().hex[:8]}")
+
+
+def files(path: str) -> set[str]:
+    return set(glob.glob(f"{path}/**/*.parquet", recursive=True))
+
+
+def test_taxi_build_replaces_models_and_keeps_skipped_ones(spark, small, place):
+    raw = {name: read_table(spark, small, name) for name in TRIP_TABLES}
+    zones = raw["taxi_zones"].select(F.col("LocationID").alias("DOLocationID"))
+    sound = raw | {"green_tripdata": raw["green_tripdata"].join(zones, "DOLocationID", "left_semi")}
+    built = {r.model: (r.status, r.row_count) for r in warehouse.build_taxi_warehouse(spark, sound, place).collect()}
+    assert {status for status, _ in built.values()} == {"built"}
+    for model, (_, count) in built.items():
+        assert stored_table(spark, f"{place}/{model}").count() == count
+    direct = marts.monthly_zone_revenue(stored_table(spark, f"{place}/trip_fact"))
+    assert spark_rows(stored_table(spark, f"{place}/monthly_zone_revenue")) == spark_rows(direct)
+
+    # A made-up trip to a zone that the lookup lacks fails a check of severity 'error'.
+    wrong = raw["green_tripdata"].where("VendorID is not null").limit(1).withColumn("DOLocationID", F.lit(9999))
+    before = {model: files(f"{place}/{model}") for model in built}
+    again = warehouse.build_taxi_warehouse(spark, sound | {"green_tripdata": wrong}, place).collect()
+    skipped = {r.model for r in again if r.status == "skipped"}
+    assert skipped == {
+        "trip_fact", "valid_trips", "recent_trips", "monthly_zone_revenue", "quarterly_revenue_growth", "monthly_fare_percentiles",
+    }
+    for model in built:
+        assert (files(f"{place}/{model}") == before[model]) == (model in skipped)
+    assert stored_table(spark, f"{place}/stage_green_trips").count() == 1
+    errors = stored_table(spark, f"{place}/check_results").where("status = 'error'").collect()
+    assert errors and {r.model for r in errors} == {"stage_green_trips"}
+
+
+def test_shop_build_skips_marts_after_an_error(spark, small, place):
+    raw = {name: read_table(spark, small, name) for name in SHOP_TABLES}
+    late = raw["shop_payments"].where("created >= date'2018-01-01' and amount > 0")
+    orders = raw["shop_orders"].limit(1).withColumn("user_id", F.lit(None).cast("long")).withColumn("status", F.lit("placed"))
+    sound = {"shop_customers": raw["shop_customers"], "shop_orders": orders, "shop_payments": late}
+    built = {r.model: (r.status, r.row_count) for r in warehouse.build_shop_warehouse(spark, sound, place).collect()}
+    assert built["customer_dimension"] == ("built", raw["shop_customers"].count())
+    twice = sound | {"shop_orders": orders.union(orders)}
+    again = {r.model: (r.status, r.row_count) for r in warehouse.build_shop_warehouse(spark, twice, place).collect()}
+    assert again["order_fact"] == again["customer_dimension"] == ("skipped", None)
+    assert again["stage_shop_orders"] == ("built", 2)
+    assert stored_table(spark, f"{place}/customer_dimension").count() == raw["shop_customers"].count()
