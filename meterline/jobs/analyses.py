@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.config import configure, run_folder
+from meterline.config import configure, run_folder, table_folder
 from meterline.plans import analyses
 from meterline.sources.files import write_partitioned_clustered, write_repartitioned
 from meterline.sources.raw import read_table, table_path
@@ -120,8 +120,9 @@ def repartitioned_trip_copy(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     copy = write_repartitioned(
         read_table(spark, folder, "green_tripdata"),
-        f"{run_folder(spark, 'repartitioned_trip_copy')}/green_copy",
+        table_folder(spark, "repartitioned_green_trips"),
         4,
+        mode="overwrite",
     )
     return copy.select(
         "VendorID",
@@ -138,7 +139,7 @@ def taxi_batch_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Copy yellow trips into four files, then answer the three batch questions from the copy."""
     configure(spark)
     copy = write_repartitioned(
-        _yellow(spark, folder), f"{run_folder(spark, 'taxi_batch_questions')}/yellow_copy", 4
+        _yellow(spark, folder), table_folder(spark, "repartitioned_yellow_trips"), 4, mode="overwrite"
     )
     return analyses.batch_questions(copy, read_table(spark, folder, "taxi_zones"), QUESTION_DAY)
 
@@ -153,5 +154,5 @@ def external_trip_table(spark: SparkSession, folder: str) -> DataFrame:
 def native_trip_table(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the yellow trips into a catalog table, replacing an earlier copy."""
     configure(spark)
-    path = f"{run_folder(spark, 'native_trip_table')}/yellow_tripdata_native"
-    return managed_table(_yellow(spark, folder), "yellow_tripdata_native", path)
+    path = table_folder(spark, "yellow_tripdata_native")
+    return managed_table(_yellow(spark, folder), "yellow_tripdata_native", path, mode="overwrite")

@@ -122,11 +122,13 @@ SOURCE_PICKUP_COLUMNS = {
 }
 
 
-def source_freshness(sources: dict[str, DataFrame], as_of: str, max_age_seconds: int = 6 * 3600) -> DataFrame:
+def source_freshness(
+    sources: dict[str, DataFrame], as_of: str, max_age_seconds: int = 6 * 3600, warn_age_seconds: int | None = None
+) -> DataFrame:
     """Age of the newest row of each raw table against ``as_of``.
 
-    'error' when the newest row is older than ``max_age_seconds`` or missing,
-    else 'pass'. Clocks in the future give a negative age.
+    'error' when the newest row is older than ``max_age_seconds`` or missing, else
+    'warn' when it is older than ``warn_age_seconds``, if given, else 'pass'. Clocks in the future give a negative age.
     """
     reference = F.to_timestamp(F.lit(as_of))
     out = None
@@ -137,9 +139,7 @@ def source_freshness(sources: dict[str, DataFrame], as_of: str, max_age_seconds:
             F.timestamp_diff("SECOND", F.col("newest"), reference).alias("age_seconds"),
         )
         out = newest if out is None else out.unionByName(newest)
-    return out.withColumn(
-        "status",
-        F.when(F.col("age_seconds").isNull() | (F.col("age_seconds") > max_age_seconds), "error").otherwise(
-            "pass"
-        ),
-    )
+    age = F.col("age_seconds")
+    warns = F.lit(False) if warn_age_seconds is None else age > warn_age_seconds
+    status = F.when(age.isNull() | (age > max_age_seconds), "error").when(warns, "warn").otherwise("pass")
+    return out.withColumn("status", status)

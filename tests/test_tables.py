@@ -8,7 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.config import run_folder, shared_folder
+from meterline.config import run_folder, shared_folder, table_folder
+from meterline.jobs import analyses
+from meterline.plans.trip_checks import source_freshness
 from meterline.sources.tables import external_table, managed_table, release_name, write_table
 
 
@@ -56,3 +58,19 @@ def test_external_table_over_csv_patterns_and_several_paths(spark, scratch):
     assert external_table(spark, "tables_test_pattern", f"{folder}/a-*", **options).count() == 4
     both = external_table(spark, "tables_test_several", [f"{folder}/a-*", f"{folder}/b-1"], **options)
     assert sorted(r.part for r in both.collect()) == ["a-1", "a-1", "a-2", "a-2", "b-1", "b-1"]
+
+
+def test_copies_are_replaced_in_place(spark, small):
+    for job, name in (
+        (analyses.native_trip_table, "yellow_tripdata_native"),
+        (analyses.repartitioned_trip_copy, "repartitioned_green_trips"),
+    ):
+        rows = [job(spark, small).count() for _ in range(2)]
+        assert rows[0] == rows[1] == spark.read.parquet(table_folder(spark, name)).count()
+
+
+def test_freshness_warns_before_it_fails(spark):
+    source = {"fhv_tripdata": spark.sql("SELECT timestamp'2021-01-01 00:00:00' AS pickup_datetime")}
+    for hour, status in ((1, "pass"), (3, "warn"), (7, "error")):
+        found = source_freshness(source, f"2021-01-01 0{hour}:00:00", warn_age_seconds=7200)
+        assert found.first().status == status
