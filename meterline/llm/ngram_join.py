@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from meterline.config import run_folder
 from meterline.llm.components import components, stored
 from meterline.llm.runs import mix, shingle_sets, texts_of, words
-from meterline.operators.relational import first_per_key
+from meterline.operators.relational import bounded_broadcast, first_per_key
 
 WORDS_PER_SHINGLE = 5
 # Links need 100 * intersection >= PERCENT * union.
@@ -43,6 +43,9 @@ PERCENT = 75
 BANDS, BAND_ROWS = 50, 4
 # Sets of a cluster that one task compares with one another at most, about.
 BLOCK = 2048
+# Keys that are sent to every task at most, so that texts needn't be shuffled to meet them
+# (about 40 bytes each); beyond that, both sides are.
+BROADCAST_KEYS = 4_000_000
 # Children of an inner node of a signature tree.
 FANOUT = 8
 
@@ -222,7 +225,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Returns ``doc_id``, ``n_shingles`` (size of the text's shingle set),
     ``component_id`` (smallest id that links lead to, the row's own included),
     ``group_key`` (the same for all rows of a group, null for texts without a
-    word) and ``row_key`` (hash of id and text, which tells rows apart).
+    word), ``row_key`` (hash of id and text, which tells rows apart) and
+    ``first_key``, the ``row_key`` of the group's row with the smallest id.
     """
     folder = run_folder(docs.sparkSession, "near_duplicates")
     texts = docs.select(
@@ -243,15 +247,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # One text for each clustered set, then the set itself. Copies are reduced before
     # the shuffle, so a text that repeats very often fills no task.
-    chosen = (
+    chosen = stored(
         signatures.groupBy("set_id")
         .agg(F.min("row_key").alias("row_key"))
         .join(clusters, F.col("set_id") == F.col("node"))
-        .select("set_id", "row_key", F.col("component").alias("cluster"))
+        .select("set_id", "row_key", F.col("component").alias("cluster")),
+        folder,
+        "chosen",
     )
     payloads = (
         texts.select("row_key", "text")
-        .join(chosen, "row_key")
+        .join(bounded_broadcast(chosen, BROADCAST_KEYS), "row_key")
         .select("set_id", "cluster", "text")
         .mapInArrow(_payloads, "set_id long, cluster long, shingles binary")
     )
@@ -276,13 +282,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     rows = signatures.drop("bands").join(groups, F.col("set_id") == F.col("node"), "left")
     rows = rows.withColumn("group_key", F.expr("if(n_shingles > 0, coalesce(component, set_id), null)"))
-    least = rows.filter("group_key is not null").groupBy("group_key").agg(F.min("doc_id").alias("least_id"))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    least = (
+        rows.filter("group_key is not null")
+        .groupBy("group_key")
+        .agg(F.min("doc_id").alias("least_id"), F.min(first)["row_key"].alias("first_key"))
+    )
     return rows.join(least, "group_key", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("least_id", "doc_id").alias("component_id"),
         "group_key",
         "row_key",
+        "first_key",
     )
 
 
@@ -297,9 +309,15 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     Rows without a word are all kept. Columns stay as they are.
     """
     groups = near_duplicate_groups(docs, doc_id, text).filter("group_key is not null")
-    first = first_per_key(groups, ["group_key"], [F.col("doc_id").asc_nulls_last(), F.col("row_key")])
-    keyed = docs.withColumn("_row_key", row_key(doc_id, text))
-    worded = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    kept = keyed.filter(worded).join(first, F.col("_row_key") == F.col("row_key"), "left_semi")
-    kept = first_per_key(kept, ["_row_key"], [F.col(doc_id)])
-    return kept.unionByName(keyed.filter(~worded)).select(docs.columns)
+    groups = stored(groups.select("row_key", "first_key"), run_folder(docs.sparkSession, "near_duplicates"), "rows")
+    others = groups.filter("row_key <> first_key").select(F.col("row_key").alias("_other")).distinct()
+    own = row_key(doc_id, text)
+    kept = docs.join(bounded_broadcast(others, BROADCAST_KEYS), own == F.col("_other"), "left_anti")
+    # Rows that repeat as a whole share their key, so one of them has to be chosen.
+    repeated = groups.filter("row_key = first_key").groupBy(F.col("row_key").alias("_repeated")).count().filter("count > 1")
+    if repeated.isEmpty():
+        return kept
+    repeated = bounded_broadcast(repeated.select("_repeated"), BROADCAST_KEYS)
+    copies = kept.join(repeated, own == F.col("_repeated"))
+    once = first_per_key(copies, ["_repeated"], [F.col(doc_id)]).select(docs.columns)
+    return kept.join(repeated, own == F.col("_repeated"), "left_anti").unionByName(once)

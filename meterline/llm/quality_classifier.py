@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterline.config import run_folder
 from meterline.llm.components import stored
-from meterline.llm.statistics import with_counts
+from meterline.llm.statistics import with_counts, with_rows_and_counts
 
 SHRINK_TO_DIAGONAL, SHRINK_TO_MEAN = 0.1, 0.02
 # A document is kept from this score on.
@@ -137,3 +137,29 @@ def score_quality(
     names = [*columns, "score", "predicted"]
     schema = counted.select(*columns, F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).schema
     return counted.mapInArrow(run, schema)
+
+
+def log_density_expression(model: Density, values: list[Column]) -> Column:
+    """The log density of a row's ``values`` as a Spark expression."""
+    centred = [value - float(mean) for value, mean in zip(values, model.mean, strict=True)]
+    whitened = [
+        sum((x * float(w) for x, w in zip(centred, row, strict=True) if w), F.lit(0.0)) for row in model.whiten
+    ]
+    return F.lit(model.constant) - 0.5 * sum((w * w for w in whitened), F.lit(0.0))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score at least ``KEEP_SCORE``, learned from all rows with a label.
+
+    ``labels`` is as for ``score_quality``. Documents are read twice, first for the
+    narrow statistics of the labelled ones, and never shuffled. Columns stay as they are.
+    """
+    known = labels.select(F.col(doc_id).alias("doc_id"), "quality").filter("quality in (0, 1)").distinct()
+    narrow = with_counts(docs, {"doc_id": F.col(doc_id)}, text).select("doc_id", F.array(*features()).alias("features"))
+    model = fit(narrow.join(known, "doc_id").select("quality", "features"))
+    if model is None:
+        return docs
+    bad, good = (log_density_expression(part, features()) for part in model)
+    least = TEMPERATURE * float(np.log(KEEP_SCORE / (1 - KEEP_SCORE)))
+    counted = with_rows_and_counts(docs, text)
+    return counted.filter(good - bad >= least).select("whole_row.*")

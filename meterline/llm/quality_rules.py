@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterline.config import run_folder
 from meterline.llm.components import stored
-from meterline.llm.statistics import COUNTS, shares, with_counts
+from meterline.llm.statistics import COUNTS, shares, with_counts, with_rows_and_counts
 
 # Labelled documents that rules are learned from at most, chosen by hash.
 TRAINING_ROWS = 20_000
@@ -136,44 +136,56 @@ def fails_base(
     )
 
 
-def apply_rules(
-    docs: DataFrame,
-    labels: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    examples: DataFrame | None = None,
-) -> DataFrame:
-    """Learn rules from the labelled rows of ``examples`` and apply them to every row of ``docs``.
-
-    ``examples`` has the columns of ``docs``, which it is by default. Give the whole
-    table where ``docs`` is a choice that leaves out most bad documents.
+def learn_from_labels(counted: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> list[Rule]:
+    """Rules from the labelled rows of ``counted`` (``doc_id``, ``row_key`` and the ``COUNTS``).
 
-    ``labels`` has the id column and ``quality`` (1 good, 0 bad). Returns
-    ``doc_id``, ``row_key`` (hash of id and text), the ``COUNTS`` of the text,
-    ``base_failed``, ``rule`` (the learned rule that rejects the document, else
-    null) and ``kept``. A null or empty text has no words and fails the fixed
-    rules. Without labels for both classes no rule is learned.
+    At most ``TRAINING_ROWS`` of them are used. Without labels for both classes no rule is learned.
     """
-    columns = {"doc_id": F.col(doc_id), "row_key": F.xxhash64(doc_id, text)}
-    counted = stored(with_counts(docs, columns, text), run_folder(docs.sparkSession, "rules"), "counts")
     known = labels.select(F.col(doc_id).alias("doc_id"), "quality").filter("quality in (0, 1)").distinct()
-    names = list(shares())
-    if examples is None:
-        learned_from = counted
-    else:
-        labelled = examples.join(known.select(F.col("doc_id").alias(doc_id)), doc_id, "left_semi")
-        learned_from = with_counts(labelled, columns, text)
+    # Drawing about as many as are wanted before sorting keeps what tasks send small.
+    drawn = F.pmod(F.xxhash64("row_key"), F.lit(1 << 30))
+    most = (1 << 30) * min(1.0, 1.2 * TRAINING_ROWS / max(1, known.count()))
     sample = (
-        learned_from.filter(~fails_base())
+        counted.filter(~fails_base())
         .join(known, "doc_id")
         .select("quality", *(share.alias(name) for name, share in shares().items()), "row_key")
-        .orderBy(F.xxhash64("row_key"), "row_key", "quality")
+        .filter(drawn <= most)
+        .orderBy(drawn, "row_key", "quality")
         .limit(TRAINING_ROWS)
         .toPandas()
     )
     bad = sample["quality"].to_numpy() == 0
-    table = {name: sample[name].to_numpy(float) for name in names}
-    rules = learn(table, bad) if bad.any() and not bad.all() else []
+    table = {name: sample[name].to_numpy(float) for name in shares()}
+    return learn(table, bad) if bad.any() and not bad.all() else []
+
+
+def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Learn rules from the labelled rows of ``docs`` and apply them to every row.
+
+    ``labels`` has the id column and ``quality`` (1 good, 0 bad). Returns
+    ``doc_id``, ``row_key`` (hash of id and text), the ``COUNTS`` of the text,
+    ``base_failed``, ``rule`` (the learned rule that rejects the document, else
+    null) and ``kept``. A null or empty text has no words and fails the fixed
+    rules.
+    """
+    columns = {"doc_id": F.col(doc_id), "row_key": F.xxhash64(doc_id, text)}
+    counted = stored(with_counts(docs, columns, text), run_folder(docs.sparkSession, "rules"), "counts")
+    rules = learn_from_labels(counted, labels, doc_id)
     return counted.select(
         "doc_id", "row_key", *COUNTS, fails_base().alias("base_failed"), verdict(rules).alias("rule")
     ).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+
+def keep_by_rules(
+    docs: DataFrame, labels: DataFrame, examples: DataFrame, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that neither the fixed rules nor those learned from ``examples`` reject.
+
+    ``examples`` are all documents with a label, also bad ones that ``docs`` no longer
+    has. Only counts are joined to the labels; texts are never shuffled. Columns of
+    ``docs`` stay as they are.
+    """
+    columns = {"doc_id": F.col(doc_id), "row_key": F.xxhash64(doc_id, text)}
+    rules = learn_from_labels(with_counts(examples, columns, text), labels, doc_id)
+    counted = with_rows_and_counts(docs, text)
+    return counted.filter(~fails_base() & verdict(rules).isNull()).select("whole_row.*")

@@ -107,6 +107,23 @@ def with_counts(docs: DataFrame, columns: dict[str, Column], text: str = "text")
     return chosen.mapInArrow(run, schema)
 
 
+def with_rows_and_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every row of ``docs`` as the struct ``whole_row``, and the ``COUNTS`` of its text.
+
+    A filter on the counts can so be applied to whole documents without joining them
+    again, whatever their columns are called. Only texts are sent to be counted.
+    """
+
+    @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTS]))
+    def counted(column: pa.Array) -> pa.Array:
+        found = [count(texts) for texts in texts_of(column)]
+        values = [np.concatenate([np.zeros(0, np.int64), *(part[name] for part in found)]) for name in COUNTS]
+        return pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in values], list(COUNTS))
+
+    rows = docs.select(F.struct(*docs.columns).alias("whole_row"), counted(F.col(text).cast("binary")).alias("counts"))
+    return rows.select("whole_row", "counts.*")
+
+
 def shares() -> dict[str, Column]:
     """Proportions of the counts, 0 where there is nothing to divide by."""
 
