@@ -17,16 +17,24 @@ from meterline.llm.queries import rank_file
 from meterline.sources.raw import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``row_key`` is in ``kept``."""
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(kept, F.col("_row_key") == F.col("row_key"), "left_semi").select(docs.columns)
+# Whole documents travel through every stage. Fewer rows at a time keep the memory
+# of a task small when texts are long.
+DOCUMENT_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
+
+
+def _configured(spark: SparkSession) -> SparkSession:
+    configure(spark)
+    for name, value in DOCUMENT_BATCHES.items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality_classifier.score_quality(docs, read_table(spark, folder, "labels"), F.lit(True))
-    return _only(docs, scored.filter("predicted = 1").select("row_key"))
+    return quality_classifier.keep_good(docs, read_table(_configured(spark), folder, "labels"))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,9 +42,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     Rules are learned from all labelled documents of the folder, since few bad ones are left in ``docs``.
     """
-    everything = read_table(spark, folder, "documents")
-    judged = quality_rules.apply_rules(docs, read_table(spark, folder, "labels"), examples=everything)
-    return _only(docs, judged.filter("kept").select("row_key"))
+    examples = read_table(_configured(spark), folder, "documents")
+    return quality_rules.keep_by_rules(docs, read_table(spark, folder, "labels"), examples)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +53,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with their secrets masked and lengths brought up to date."""
-    length = F.coalesce(F.char_length("text").cast("long"), F.col("n_chars"))
-    return secrets.redact(docs).withColumn("n_chars", length).select(docs.columns)
+    masked = secrets.redact(docs)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), F.col("n_chars")))
+    return masked.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``."""
-    docs = read_table(configure(spark), folder, "documents")
+    docs = read_table(_configured(spark), folder, "documents")
     kept = run_folder(spark, "corpus_pipeline")
     for number, (_, stage) in enumerate(STAGES):
         docs = stored(stage(spark, docs, folder), kept, f"stage-{number}")
