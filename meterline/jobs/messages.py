@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.config import configure, run_folder
-from meterline.plans import rides, topic
+from meterline.plans import listing, rides, topic
 from meterline.sources.paged_api import read_pages
 from meterline.sources.raw import read_table
 from meterline.sources.topic import publish
@@ -98,6 +98,12 @@ def ride_api_ingest_live(spark: SparkSession, url_template: str, table_path: str
     return rides.ingest_rides(read_pages(spark, url_template), table_path)
 
 
+def ride_listing_sync_live(spark: SparkSession, url_template: str, path: str) -> int:
+    """Load the rides that the API lists since the last run into the table at ``path``; return how many."""
+    configure(spark)
+    return listing.sync_rides(spark, lambda first: read_pages(spark, url_template, first), path)
+
+
 def average_ride_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Mean minute boundaries crossed per ingested ride."""
     configure(spark)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.config import configure, run_folder
-from meterline.plans import marts, trips
+from meterline.plans import marts, reconciliation, summaries, trips
 from meterline.sources.raw import read_table
 from meterline.sources.tables import materialize
 
@@ -135,3 +135,19 @@ def approx_fhv_travel_time_p90(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p90 for-hire travel time per month and location pair."""
     configure(spark)
     return marts.approx_fhv_travel_time_p90(fhv_fact_table(spark, folder))
+
+
+def trip_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the trip fact and account for every raw trip: kept, or set aside for a reason."""
+    configure(spark)
+    green, yellow = (read_table(spark, folder, name) for name in ("green_tripdata", "yellow_tripdata"))
+    path = run_folder(spark, "trip_load_reconciliation")
+    return reconciliation.load_reconciled(green, yellow, zones_dimension(spark, folder), path)
+
+
+def trip_period_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary per service and day, and answer weeks, months, quarters and years from them."""
+    configure(spark)
+    path = f"{run_folder(spark, 'trip_period_summaries')}/trip_days"
+    summaries.store_summaries(summaries.summarise_days(green_staged(spark, folder), yellow_staged(spark, folder)), path)
+    return summaries.period_summaries(spark, path)

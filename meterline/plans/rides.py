@@ -63,16 +63,21 @@ def parse_ride_time(text):
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in RIDE_TIME_FORMATS])
 
 
-def flatten_rides(pages: DataFrame) -> DataFrame:
-    """One row per ride object of the pages, with snake-cased names and typed times."""
-    rides = parsed_pages(pages).select(F.explode("_rides").alias("ride"))
+def numbered_rides(pages: DataFrame) -> DataFrame:
+    """The rides of ``flatten_rides``, each with its ``page`` and its place ``ride_no`` there, from 1."""
+    rides = parsed_pages(pages).select(F.col("page_no").alias("page"), F.posexplode("_rides").alias("place", "ride"))
     columns = []
     for name, _ in RIDE_FIELDS:
         value = F.col(f"ride.{name}")
         if name in RIDE_TIME_FIELDS:
             value = parse_ride_time(value)
         columns.append(value.alias(snake_case(name)))
-    return rides.select(*columns)
+    return rides.select(F.col("page").cast("long"), (F.col("place") + 1).alias("ride_no"), *columns)
+
+
+def flatten_rides(pages: DataFrame) -> DataFrame:
+    """One row per ride object of the pages, with snake-cased names and typed times."""
+    return numbered_rides(pages).drop("page", "ride_no")
 
 
 def average_ride_minutes(rides: DataFrame) -> DataFrame:

@@ -231,3 +231,24 @@ SELECT source, newest, date_diff('second', newest, TIMESTAMP '2021-01-01 00:00:0
        CASE WHEN newest IS NULL OR date_diff('second', newest, TIMESTAMP '2021-01-01 00:00:00') > 21600
             THEN 'error' ELSE 'pass' END AS status
 FROM newest"""
+
+# Rows that reach a step count for it, and against the step before.
+TRIP_LOAD_RECONCILIATION_SQL = f"""WITH {_FACT_CTES},
+raw AS (
+    SELECT 'Green' AS service_type, timezone('UTC', lpep_pickup_datetime) AS pickup_datetime, VendorID,
+           CAST(total_amount AS DECIMAL(38,9)) AS total_amount FROM green_tripdata
+    UNION ALL
+    SELECT 'Yellow', timezone('UTC', tpep_pickup_datetime), VendorID, CAST(total_amount AS DECIMAL(38,9)) FROM yellow_tripdata),
+staged AS (
+    SELECT 'Green' AS service_type, pickup_datetime, total_amount FROM staged_green
+    UNION ALL SELECT 'Yellow', pickup_datetime, total_amount FROM staged_yellow),
+counted AS (
+    SELECT service_type, pickup_datetime, 'no_vendor' AS fate, 1 AS n, total_amount FROM raw WHERE VendorID IS NULL
+    UNION ALL SELECT service_type, pickup_datetime, 'repeated', 1, total_amount FROM raw WHERE VendorID IS NOT NULL
+    UNION ALL SELECT service_type, pickup_datetime, 'repeated', -1, -total_amount FROM staged
+    UNION ALL SELECT service_type, pickup_datetime, 'unknown_zone', 1, total_amount FROM staged
+    UNION ALL SELECT service_type, pickup_datetime, 'unknown_zone', -1, -total_amount FROM trip_fact
+    UNION ALL SELECT service_type, pickup_datetime, 'kept', 1, total_amount FROM trip_fact)
+SELECT service_type, date_trunc('month', pickup_datetime) AS pickup_month, fate,
+       CAST(sum(n) AS BIGINT) AS row_count, sum(total_amount) AS total_amount
+FROM counted GROUP BY ALL HAVING sum(n) > 0"""

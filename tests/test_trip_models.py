@@ -21,6 +21,7 @@ CASES = [
     ("quarterly_revenue_growth", sql.QUARTERLY_REVENUE_GROWTH_SQL),
     ("quarterly_revenue_growth_calendar", sql.QUARTERLY_REVENUE_GROWTH_CALENDAR_SQL),
     ("monthly_fare_percentiles", sql.MONTHLY_FARE_PERCENTILES_SQL),
+    ("trip_load_reconciliation", sql.TRIP_LOAD_RECONCILIATION_SQL),
     ("fhv_travel_time_ranking", sql.FHV_TRAVEL_TIME_RANKING_SQL),
 ]
 
