@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterline.jobs.messages import ride_listing_sync_live
 from meterline.plans import listing, loads
 from meterline.sources.csv import LOSSLESS
+from meterline.sources.replace import stored_table
 from tests.compare import spark_rows
 
 
@@ -35,6 +36,18 @@ def test_native_copy_keeps_every_text_and_survives_a_bad_file(spark, path):
     assert spark.table("notes").count() == 8
 
 
+def test_a_value_or_column_that_does_not_fit_leaves_the_earlier_table(spark, path):
+    schema = spark.createDataFrame([], "Id int, part double").schema
+    spark.createDataFrame([("7", 0.5), (None, 1.5)], "ID string, part double").write.parquet(f"{path}/good")
+    spark.createDataFrame([(8.0,)], "id double").write.parquet(f"{path}/short")
+    assert loads.load_drifted_files(spark, [f"{path}/good", f"{path}/short"], schema, f"{path}/table") == 3
+    for k, (rows, form) in enumerate((([(1.5,)], "id double"), ([("x",)], "id string"), ([("1.5",)], "id string"), ([(1, 2)], "id int, other int"))):
+        spark.createDataFrame(rows, form).write.parquet(f"{path}/bad-{k}")
+        with pytest.raises(Exception, match="doesn't fit int|that the table lacks"):
+            loads.load_drifted_files(spark, [f"{path}/good", f"{path}/bad-{k}"], schema, f"{path}/table")
+    assert sorted(stored_table(spark, f"{path}/table").fillna(-1).collect()) == [(-1, 1.5), (7, 0.5), (8, -1.0)]
+
+
 def pages(spark, sizes):
     bodies = [(n, json.dumps([{"vendor_name": f"{n}.{k}"} for k in range(1, size + 1)])) for n, size in enumerate(sizes, 1)]
     return spark.createDataFrame(bodies, "page_no long, body string")
