@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.functions.columns import exact_cast
 from meterline.sources.csv import external_csv
 from meterline.sources.replace import replace_table, stored_table, table_files
 from meterline.sources.tables import external_table
@@ -38,17 +39,6 @@ def load_raw_tables(spark: SparkSession, files: Mapping[str, RawFiles], folder:
     return spark.createDataFrame(counts, "table_name string, external_rows long, native_rows long")
 
 
-def exact_cast(name: str, found: T.DataType, wanted: T.DataType) -> Column:
-    """Column ``name`` in another type; a value that has no equal there fails the job."""
-    value = F.col(f"`{name}`")
-    if found == wanted:
-        return value
-    typed = value.try_cast(wanted)
-    equal = typed.isNotNull() if isinstance(found, T.StringType) else typed.try_cast(found).eqNullSafe(value)
-    unfit = F.raise_error(F.concat(F.lit(f"{name} doesn't fit {wanted.simpleString()}: "), value.cast("string")))
-    return F.when(value.isNull() | equal, typed).otherwise(unfit.cast(wanted))
-
-
 def load_drifted_files(spark: SparkSession, folders: Sequence[str], schema: T.StructType, path: str) -> int:
     """Load Parquet files whose column names, order and types changed over time into one table at ``path``.
 

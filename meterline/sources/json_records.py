@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import exact_cast
 from meterline.plans.rides import snake_case
 
 
@@ -34,7 +36,18 @@ def load_json_normalized(spark: SparkSession, paths: Sequence[str], table_path:
                          multi_line: bool = False) -> DataFrame:
     """Append the normalised records to the table at ``table_path``; return the whole table.
 
-    Its columns are those of all batches together.
+    Its columns are those of all batches together, with the types they were first stored
+    with. A later value that doesn't fit its column's type, such as 2.5 where whole numbers
+    are stored, fails the load, and the table stays as it was.
     """
-    read_json_normalized(spark, paths, multi_line).write.mode("append").parquet(table_path)
-    return spark.read.option("mergeSchema", "true").parquet(table_path)
+    table = spark.read.option("mergeSchema", "true")
+    try:
+        stored = {f.name: f.dataType for f in table.parquet(table_path).schema}
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = {}
+    records = read_json_normalized(spark, paths, multi_line)
+    typed = [exact_cast(f.name, f.dataType, stored.get(f.name, f.dataType)).alias(f.name) for f in records.schema]
+    records.select(*typed).write.mode("append").parquet(table_path)
+    return table.parquet(table_path)

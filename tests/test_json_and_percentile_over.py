@@ -6,6 +6,7 @@ import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,21 @@ def test_json_records_are_typed_snake_cased_and_appended(spark, scratch):
     assert loaded.count() == 4
 
 
+def test_later_types_fit_the_table_or_leave_it_as_it_was(spark, scratch):
+    folder = os.path.join(scratch, f"json-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+
+    def load(fare):
+        with open(os.path.join(folder, "rides.json"), "w") as f:
+            f.write(json.dumps({"fare": fare}))
+        return load_json_normalized(spark, [os.path.join(folder, "rides.json")], f"{folder}/table")
+
+    load(1)
+    with pytest.raises(Exception, match="doesn't fit bigint"):
+        load(2.5)
+    assert sorted(r.fare for r in load(3.0).collect()) == [1, 3]
+
+
 def test_percentile_over_equals_the_window_form(spark):
     df = spark.createDataFrame(
         [("a", 1.0), ("a", 2.0), ("a", None), ("b", 5.0), (None, 3.0), (None, 4.0)], "k string, v double"
