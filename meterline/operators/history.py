@@ -20,6 +20,21 @@ from meterline.sources.replace import read_if_stored, replace_partitions, replac
 FROM, TO = "valid_from", "valid_to"
 
 
+def compared(current: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its ``old`` version, its ``new`` values and whether a new version ``begins``.
+
+    Both sides hold every key, so they are merged by key on the executors. Left to
+    itself, Spark collects one side on the driver while it is small enough, with every delivery anew.
+    """
+    values = [c for c in delivery.columns if c not in keys]
+    known = current.select(*keys, F.struct(*values, FROM).alias("old")).hint("merge")
+    both = known.join(delivery.select(*keys, F.struct(*values).alias("new")), list(keys), "full")
+    differs = F.col("old").isNull()
+    for value in values:
+        differs = differs | ~F.col(f"old.{value}").eqNullSafe(F.col(f"new.{value}"))
+    return both.withColumn("begins", F.col("new").isNotNull() & differs)
+
+
 def take_delivery(delivery: DataFrame, path: str, keys: Sequence[str], day: date) -> None:
     """Bring the history at ``path`` up to date with what held on ``day``.
 
@@ -37,13 +52,7 @@ def take_delivery(delivery: DataFrame, path: str, keys: Sequence[str], day: date
     if latest and latest > day:
         raise ValueError(f"the history already holds versions from {latest}, after the delivery of {day}")
 
-    known = current.select(*keys, F.struct(*values, FROM).alias("old"))
-    both = known.join(delivery.select(*keys, F.struct(*values).alias("new")), list(keys), "full")
-    differs = F.col("old").isNull()
-    for value in values:
-        differs = differs | ~F.col(f"old.{value}").eqNullSafe(F.col(f"new.{value}"))
-    both = both.withColumn("begins", F.col("new").isNotNull() & differs)
-
+    both = compared(current, delivery, keys)
     ended = both.where("begins and old is not null").select(*keys, "old.*", F.lit(day).alias(TO))
     # A run that stops after this step finds the same ended versions again and replaces them.
     replace_partitions(ended, f"{path}/ended", TO)

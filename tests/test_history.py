@@ -8,7 +8,7 @@ from datetime import date
 
 import pytest
 
-from meterline.operators.history import history, take_delivery
+from meterline.operators.history import compared, history, take_delivery
 from tests.compare import spark_rows
 
 DAYS = [date(2020, 1, day) for day in (1, 2, 3, 4)]
@@ -41,3 +41,11 @@ def test_versions_follow_the_deliveries(spark, scratch):
     with pytest.raises(ValueError):
         take_delivery(spark.createDataFrame(deliveries[0], "id int, status string, shelf int"), path, ["id"], first)
     assert spark_rows(history(spark, path)) == before
+
+
+def test_versions_are_compared_without_collecting_them(spark):
+    current = spark.range(9).selectExpr("id", "'new' as status", "date'2020-01-01' as valid_from")
+    both = compared(current, spark.range(9).selectExpr("id", "'sent' as status"), ["id"])
+    ended = both.where("begins and old is not null")
+    assert ended.count() == 9
+    assert "Broadcast" not in ended._jdf.queryExecution().executedPlan().toString()
