@@ -55,3 +55,17 @@ def test_repartitioned_copy_has_n_even_files(spark, medium, scratch):
     total = raw.count()
     assert len(files) == 4 and sum(counts) == total == copy.count()
     assert max(counts) - min(counts) <= 0.01 * total
+
+
+def test_even_files_are_written_without_a_shuffle(spark, scratch):
+    # More parts than files, each with fewer rows than files.
+    rows, path = spark.range(0, 60, 1, 20), os.path.join(scratch, "layout-shares")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("even copy", "even copy")
+    copy = write_repartitioned(rows, path, 4)
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("even copy")]
+    spark.sparkContext.setJobGroup("other", "other")
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    counts = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(os.path.join(path, "*.parquet"))]
+    assert counts == [15] * 4 and sorted(r.id for r in copy.collect()) == list(range(60))
+    assert write_repartitioned(rows.limit(0), path, 4, mode="overwrite").count() == 0
