@@ -46,6 +46,23 @@ def test_yellow_ties_split_over_batches_keep_the_staged_survivor(spark, small, s
         assert merged.collect() == [whole]
 
 
+def test_merging_a_batch_shuffles_nothing_and_refuses_unfit_amounts(spark, small, scratch):
+    yellow, green = (read_table(spark, small, f"{name}_tripdata") for name in ("yellow", "green"))
+    path = os.path.join(scratch, f"batches-{uuid.uuid4().hex[:8]}")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("merge", "merge")
+    for _ in range(2):
+        incremental.merge_trip_batch(green, yellow, path)
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("merge")]
+    spark.sparkContext.setJobGroup("other", "other")
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    before = spark.read.parquet(path).count()
+    # A made-up amount that is no number.
+    with pytest.raises(PySparkException):
+        incremental.merge_trip_batch(green.withColumn("fare_amount", F.lit(float("nan"))), yellow, path)
+    assert spark.read.parquet(path).count() == before
+
+
 def test_streams_with_their_own_checkpoints_share_a_table(spark, small, scratch):
     run = os.path.join(scratch, f"shared-{uuid.uuid4().hex[:8]}")
     messages = codec.encode_trip_messages(read_table(spark, small, "green_tripdata"))
