@@ -16,6 +16,10 @@ are discounted likewise, and the rest is the probability of an unknown word.
 A text is its words in lower case (A-Z alone) and one end, after starts that are
 no tokens themselves. Counts and weights live in tables partitioned by block
 (see ``exchange``); nothing but a few counts of counts reaches the caller.
+
+Most n-grams occur in one block only, which then knows all about them. So blocks
+first exchange the leading bits of their keys, which take little space, and then
+total only the keys whose leading bits several entries share.
 """
 
 from __future__ import annotations
@@ -42,10 +46,15 @@ START, END = np.uint64(0x5354415254 << 8), np.uint64(0x454E44 << 8)
 ORDER = 3
 # The lowest bits of a key hold the number of words before the last one.
 LENGTH = np.uint64(7)
-# A block sends training counts, and in their lowest bit whether the key also occurs outside
+# What a block first sends with the leading bits of a key: its training count, and the
+# number of words before the last one in the bits of ``LENGTH``.
+FIRST, SHARED = np.dtype("<u4"), np.dtype("u1")
+# Then it sends training counts, and in their lowest bit whether the key also occurs outside
 # training. An answer holds the total of both, and in its lowest bit whether this block answers
 # for the key.
-COUNT, ANSWER, SUMS = np.dtype("<u4"), np.dtype("<u8"), np.dtype("<f8")
+COUNT, ANSWER = np.dtype("<u4"), np.dtype("<u8")
+# Two sums over the words seen after a context, and whether the block asks for their totals.
+SUMS = np.dtype([("mass", "<f8"), ("chance", "<f8"), ("asked", "u1")])
 
 
 class Tokens(NamedTuple):
@@ -101,8 +110,16 @@ def tokens_of(block: Block, order: int) -> Tokens:
     return Tokens(keys, grams, before, bounds)
 
 
-def _counted(tokens: Tokens, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams and starts of a block, with their training counts."""
+class Counts(NamedTuple):
+    """Training counts of a block's keys, which occur outside training, and for which this block answers."""
+
+    count: np.ndarray
+    outside: np.ndarray
+    owned: np.ndarray
+
+
+def _counted(tokens: Tokens, training: np.ndarray) -> Counts:
+    """Training counts of n-grams and starts within a block."""
     weight = np.repeat(training, np.diff(tokens.bounds))
     counts = np.zeros(len(tokens.keys))
     for gram in tokens.grams:
@@ -112,7 +129,37 @@ def _counted(tokens: Tokens, training: np.ndarray) -> tuple[np.ndarray, np.ndarr
         outside[gram[weight == 0]] = True
     starts = np.searchsorted(tokens.keys, _starts(len(tokens.grams)))
     counts[starts], outside[starts] = training.sum(), not training.all()
-    return tokens.keys, counts.astype(COUNT) << COUNT.type(1) | outside
+    return Counts(counts.astype(np.int64), outside, np.ones(len(counts), bool))
+
+
+def _leading(keys: np.ndarray, spans: int) -> np.ndarray:
+    """Keys without their last bytes, but with enough bits to tell most keys of a range apart."""
+    kept = min(64, 8 * -(-(spans.bit_length() + 24) // 8))
+    return keys >> np.uint64(64 - kept) << np.uint64(64 - kept) if kept < 64 else keys
+
+
+def _first(tokens: Tokens, counts: Counts) -> np.ndarray:
+    """What a block sends with the leading bits of its keys; starts are no n-grams and count nothing."""
+    count = counts.count.copy()
+    count[np.searchsorted(tokens.keys, _starts(len(tokens.grams)))] = 0
+    return (count << 3 | (tokens.keys & LENGTH).astype(np.int64)).astype(FIRST)
+
+
+def _counts_of_counts(order: int, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For n-grams of each length: how many were seen, how often, and how many once, twice and so on."""
+    counters = []
+    for length in range(order):
+        seen = counts[(counts > 0) & (lengths == length)]
+        small = np.bincount(seen[seen <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
+        counters += [len(seen), seen.sum(), *small[1:]]
+    return np.array(counters, float)
+
+
+def _find_shared(order: int, keys: np.ndarray, index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Flags of the entries whose leading bits others have too, and statistics of all other entries."""
+    shared = (np.bincount(index, minlength=len(keys)) > 1)[index]
+    alone = values[~shared].astype(np.int64)
+    return shared.astype(SHARED), _counts_of_counts(order, alone >> 3, alone & int(LENGTH))
 
 
 def _total_counts(
@@ -123,13 +170,9 @@ def _total_counts(
     outside[index[(values & 1) == 1]] = 1
     owner = np.zeros(len(index), np.int64)
     owner[np.unique(index, return_index=True)[1]] = 1
-    counted = (counts > 0) & ~np.isin(keys, _starts(order))
-    counters = []
-    for length in range(order):
-        seen = counts[counted & ((keys & LENGTH) == length)]
-        small = np.bincount(seen[seen <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
-        counters += [len(seen), seen.sum(), *small[1:]]
-    return ((counts << 1 | outside)[index] << 1 | owner).astype(ANSWER), np.array(counters, float)
+    counted = np.where(np.isin(keys, _starts(order)), 0, counts)
+    answer = ((counts << 1 | outside)[index] << 1 | owner).astype(ANSWER)
+    return answer, _counts_of_counts(order, counted, (keys & LENGTH).astype(np.int64))
 
 
 def discounts(counts_of_counts: list[float]) -> np.ndarray:
@@ -172,43 +215,49 @@ def _model(counters: list[float]) -> Model:
     return Model(tokens, vocabulary, factors, (lost + HALF) / (tokens + HALF))
 
 
-class Counts(NamedTuple):
-    """Training counts of a block's keys, which occur outside training, and for which this block answers."""
+def _answered(folder: str, name: str, block: str, kind: np.dtype, size: int) -> np.ndarray:
+    """The answers to the ``size`` keys that a block sent."""
+    found = answers(folder, name, block, kind) if size else np.zeros(0, kind)
+    if len(found) != size:
+        raise RuntimeError("the documents were read in other blocks than before; keep files and settings unchanged")
+    return found
 
-    count: np.ndarray
-    outside: np.ndarray
-    owned: np.ndarray
 
+def _shared(tokens: Tokens, folder: str, block: str) -> np.ndarray:
+    return _answered(folder, "shared", block, SHARED, len(tokens.keys)).astype(bool)
 
-def _look_up(tokens: Tokens, folder: str, block: str) -> Counts:
-    found = answers(folder, "counts", block, ANSWER)
-    if len(found) != len(tokens.keys):
-        raise RuntimeError("the documents were read in other blocks than before; keep files and settings unchanged")
-    return Counts((found >> np.uint64(2)).astype(np.int64), (found & np.uint64(2)) > 0, (found & np.uint64(1)) > 0)
 
+def _look_up(tokens: Tokens, training: np.ndarray, folder: str, block: str) -> Counts:
+    """Counts over the whole table: the block's own, but for keys that others may have too."""
+    counts, shared = _counted(tokens, training), _shared(tokens, folder, block)
+    found = _answered(folder, "counts", block, ANSWER, int(shared.sum()))
+    counts.count[shared] = found >> np.uint64(2)
+    counts.outside[shared] = (found & np.uint64(2)) > 0
+    counts.owned[shared] = (found & np.uint64(1)) > 0
+    return counts
 
-def _contexts(tokens: Tokens, counts: Counts) -> np.ndarray:
-    """Flags of the keys that stand before another word and whose backoff weight may be needed.
 
-    Training texts hold no unseen n-gram, so only contexts that occur outside them are.
-    """
+def _asked(tokens: Tokens, counts: Counts) -> np.ndarray:
+    """Flags of the contexts whose backoff weight the block needs: an n-gram unseen in training follows them."""
     flags = np.zeros(len(tokens.keys), bool)
-    for before in tokens.before:
-        flags[before] = True
-    return flags & counts.outside
+    for gram, before in zip(tokens.grams[1:], tokens.before, strict=True):
+        flags[before[counts.count[gram] == 0]] = True
+    return flags & (counts.count > 0)
 
 
-def _left_over(tokens: Tokens, counts: Counts, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """For each context, two sums over the words seen after it in n-grams that the block answers for.
+def _left_over(tokens: Tokens, counts: Counts, model: Model) -> np.ndarray:
+    """For each key, two sums over the words seen after it in n-grams that the block answers for.
 
     They are the n-grams' discounted mass and the words' probabilities after the shorter context.
     """
-    flags, count = _contexts(tokens, counts), counts.count
-    sums = np.zeros((2, len(flags)))
+    count = counts.count
+    sums = np.zeros(len(count), SUMS)
     for length in range(1, len(tokens.grams)):
-        place = np.full(len(flags), -1, np.int32)
+        place = np.full(len(count), -1, np.int32)
         place[tokens.grams[length]] = np.arange(len(tokens.grams[length]), dtype=np.int32)
         own = np.flatnonzero(counts.owned & (count > 0) & (place >= 0))
+        # Training texts hold no unseen n-gram, so only contexts that occur outside them need a weight.
+        own = own[counts.outside[tokens.before[length - 1][place[own]]]]
         at = place[own]
         shorter = count[tokens.grams[length - 1][at]]
         if length == 1:
@@ -216,15 +265,19 @@ def _left_over(tokens: Tokens, counts: Counts, model: Model) -> tuple[np.ndarray
         else:
             chance = model.mass(length - 1, shorter) / (count[tokens.before[length - 2][at]] + HALF)
         context = tokens.before[length - 1][at]
-        for total, mass in zip(sums, (model.mass(length, count[own]), chance), strict=True):
-            total += np.bincount(context, mass, len(flags))
-    return tokens.keys[flags], np.stack([total[flags] for total in sums], axis=1)
+        for name, mass in (("mass", model.mass(length, count[own])), ("chance", chance)):
+            sums[name] += np.bincount(context, mass, len(count))
+    sums["asked"] = _asked(tokens, counts)
+    return sums
 
 
 def _total_sums(keys: np.ndarray, index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values = values.reshape(-1, 2)
-    sums = np.stack([np.bincount(index, values[:, k], len(keys)) for k in (0, 1)], axis=1)
-    return sums[index], np.zeros(1)
+    """Totals for the entries that ask for them; the others get zeros, which take no space."""
+    asked, sums = values["asked"] > 0, np.zeros(len(index), SUMS)
+    for name in ("mass", "chance"):
+        sums[name][asked] = np.bincount(index, values[name], len(keys))[index[asked]]
+    sums["asked"] = asked
+    return sums, np.zeros(1)
 
 
 def score(
@@ -249,30 +302,43 @@ def score(
     def flags(block: Block) -> np.ndarray:
         return block.rows["training"].to_numpy().astype(float)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            tokens = tokens_of(block, order)
+            yield send(block.name, _leading(tokens.keys, spans), _first(tokens, _counted(tokens, flags(block))), spans)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            yield send(block.name, *_counted(tokens_of(block, order), flags(block)), spans)
+            tokens = tokens_of(block, order)
+            counts, shared = _counted(tokens, flags(block)), _shared(tokens, folder, block.name)
+            values = (counts.count << 1 | counts.outside).astype(COUNT)
+            yield send(block.name, tokens.keys[shared], values[shared], spans)
 
-    counters = totals(rows.mapInArrow(count, SENT), partial(_total_counts, order), COUNT, folder, "counts")
+    alone = totals(rows.mapInArrow(compare, SENT), partial(_find_shared, order), FIRST, folder, "shared")
+    several = totals(rows.mapInArrow(count, SENT), partial(_total_counts, order), COUNT, folder, "counts")
     width = order * (DISCOUNTED + 3)
-    sums = counters.agg(*(F.sum(F.col("counters")[k]) for k in range(width))).first()
+    sums = alone.unionAll(several).agg(*(F.sum(F.col("counters")[k]) for k in range(width))).first()
     model = _model([x or 0.0 for x in sums])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             tokens = tokens_of(block, order)
-            yield send(block.name, *_left_over(tokens, _look_up(tokens, folder, block.name), model), spans)
+            sums = _left_over(tokens, _look_up(tokens, flags(block), folder, block.name), model)
+            told = (sums["mass"] > 0) | (sums["asked"] > 0)
+            yield send(block.name, tokens.keys[told], sums[told], spans)
 
     totals(rows.mapInArrow(weigh, SENT), _total_sums, SUMS, folder, "contexts")
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             tokens = tokens_of(block, order)
-            found = _look_up(tokens, folder, block.name)
-            counts, needed = found.count, _contexts(tokens, found)
+            found = _look_up(tokens, flags(block), folder, block.name)
+            counts, needed = found.count, _asked(tokens, found)
             masses = np.zeros((len(needed), 2))
             if needed.any():
-                masses[needed] = answers(folder, "contexts", block.name, SUMS).reshape(-1, 2)
+                sums = answers(folder, "contexts", block.name, SUMS)
+                sums = sums[sums["asked"] > 0]
+                masses[needed] = np.stack([sums["mass"], sums["chance"]], axis=1)
             word = counts[tokens.grams[0]]
             chance = model.word_probability(word)
             for length, context in enumerate(tokens.before, 1):

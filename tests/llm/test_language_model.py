@@ -78,3 +78,15 @@ def test_scores_match_a_direct_model_that_adds_up_to_one(docs, monkeypatch, orde
 def test_without_training_rows_everything_is_unknown(docs, no_docs):
     assert {r.score for r in katz.score(docs, F.lit(False)).collect()} == {0.0}
     assert katz.score(no_docs, F.lit(True)).count() == 0
+
+
+def test_blocks_total_only_the_n_grams_that_they_share(spark, tmp_path, monkeypatch):
+    # Made-up texts: each file is a block of its own, with 300 words of its own and one that all have.
+    texts = [(k, " ".join(f"word{k}x{n}" for n in range(300)) + " common") for k in range(3)]
+    for row in texts:
+        spark.createDataFrame([row], "doc_id long, text string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/docs")
+    monkeypatch.setattr(katz, "run_folder", lambda *_: f"{tmp_path}/run")
+    scored = katz.score(spark.read.parquet(f"{tmp_path}/docs"), F.lit(True))
+    assert {(r.n_tokens, r.n_known, r.train_tokens) for r in scored.collect()} == {(302, 302, 906)}
+    # Shared are two starts, the common word, the end, and both together.
+    assert spark.read.parquet(f"{tmp_path}/run/counts").agg(F.sum("size")).first()[0] == 3 * 5
