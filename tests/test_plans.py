@@ -54,6 +54,12 @@ def test_zone_joins_broadcast_and_dedup_limits_before_the_shuffle(spark, medium,
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+def test_dedup_sorts_trips_by_pickup_time_first(spark, medium, plan_of):
+    for stage, pickup in ((trips.stage_green_trips, "lpep_pickup_datetime"), (trips.stage_yellow_trips, "tpep_pickup_datetime")):
+        sorts = re.findall(r"Sort \[(\w+)#\d+ ASC NULLS FIRST, VendorID#", plan_of(stage(spark, medium)))
+        assert sorts and set(sorts) == {pickup}
+
+
 @pytest.mark.parametrize(
     "job",
     [trips.monthly_zone_revenue, checks.trip_check_report, shop.customer_dimension,
